@@ -16,16 +16,25 @@ from pyspark.sql import functions as F
 
 from trendstate import schemas
 
-LATEST_ORDER: tuple[Column, ...] = (
-    F.col("ingestion_time").desc_nulls_first(),
-    F.col("region").asc_nulls_last(),
-    F.col("item_pos").asc_nulls_last(),
-)
-
-
-def latest_per_key(items: DataFrame, keys: Sequence[str | Column], order: Sequence[Column] = LATEST_ORDER) -> DataFrame:
-    """First row per ``keys`` under ``order``; NULL keys form one group."""
-    w = Window.partitionBy(*keys).orderBy(*order)
+def latest_order() -> tuple[Column, ...]:
+    """Newest ``ingestion_time`` first (NULL first), then smaller region, then smaller position.
+
+    Copies of a response loaded under another run id can still tie; the
+    smaller ``ingestion_id`` and then envelope etag settle those, so the pick
+    never depends on how the rows were partitioned.
+    """
+    return (
+        F.col("ingestion_time").desc_nulls_first(),
+        F.col("region").asc_nulls_last(),
+        F.col("item_pos").asc_nulls_last(),
+        F.col("ingestion_id").asc_nulls_last(),
+        F.col("search_etag").asc_nulls_last(),
+    )
+
+
+def latest_per_key(items: DataFrame, keys: Sequence[str | Column], order: Sequence[Column] | None = None) -> DataFrame:
+    """First row per ``keys`` under ``order`` (default ``latest_order``); NULL keys form one group."""
+    w = Window.partitionBy(*keys).orderBy(*(order or latest_order()))
     return items.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 

@@ -16,12 +16,10 @@ from pyspark.sql import functions as F
 from trendstate.functions import time as Tm
 from trendstate.operators.latest import latest_per_key
 
-SNAPSHOT_ORDER = (F.col("item_pos").asc(), F.col("ingestion_time").desc_nulls_first())
-
-
 def snapshots(items: DataFrame) -> DataFrame:
     """Video items -> one row per (song_id, region, ingestion_id), the first listed."""
-    return latest_per_key(items.where(F.col("song_id").isNotNull()), ["song_id", "region", "ingestion_id"], SNAPSHOT_ORDER)
+    order = (F.col("item_pos").asc(), F.col("ingestion_time").desc_nulls_first())
+    return latest_per_key(items.where(F.col("song_id").isNotNull()), ["song_id", "region", "ingestion_id"], order)
 
 
 def _newest_first_key(*tie: Column) -> Column:
