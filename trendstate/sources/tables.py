@@ -40,9 +40,11 @@ def read_stream(
 
     With ``glob`` the path is read through ``stream_glob``, which accepts both
     single-file tables and folders; a folder written by a streaming file sink
-    is read with ``glob=False`` so its commit log is honoured.
+    is read with ``glob=False`` so its commit log is honoured. Partition
+    folders are read as plain sub-folders: the columns a stream needs are in
+    the files, and ``schema`` stays the whole schema whatever the layout.
     """
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     df = reader.parquet(stream_glob(path) if glob else path)
