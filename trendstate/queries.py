@@ -466,7 +466,7 @@ def silver_categories_run(spark: SparkSession, root: str) -> DataFrame:
 def silver_videos_continuous(spark: SparkSession, root: str) -> DataFrame:
     """The video merge on a five-minute processing-time trigger, run until caught up."""
     run = _merge_stream(
-        spark, root, schemas.VIDEOS, trigger={"processingTime": "5 minutes"}, run_for=lambda q: q.processAllAvailable()
+        spark, root, schemas.VIDEOS, trigger={"processingTime": "5 minutes"}, run_for=silver_stream.wait_until_caught_up
     )
     return run.state
 

@@ -11,6 +11,7 @@ skip itself.
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -38,6 +39,24 @@ class MergeRun:
     updated: int = 0
 
 
+def wait_until_caught_up(query, poll_seconds: float = 0.5, timeout_seconds: float = 3600.0) -> None:
+    """Returns once a batch has run and the query is idle until its next trigger.
+
+    One trigger takes every file present when it starts, so at that point the
+    rows that were pending at start are merged. Unlike ``processAllAvailable``,
+    this does not sit out the trigger interval to confirm nothing new arrived.
+    """
+    deadline = time.monotonic() + timeout_seconds
+    while time.monotonic() < deadline:
+        if query.exception() is not None or not query.isActive:
+            return
+        status = query.status
+        if query.lastProgress is not None and not status["isTriggerActive"] and status["message"] == "Waiting for next trigger":
+            return
+        time.sleep(poll_seconds)
+    raise TimeoutError("stream did not catch up in time")
+
+
 def merge_batch(
     spark: SparkSession,
     batch: DataFrame,
