@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from trendstate import schemas
 from trendstate.operators import flatten, upsert
 from trendstate.operators.latest import latest_order, latest_per_key
+from trendstate.session import materialize
 
 
 def sequential_merge(target: DataFrame, bronze: DataFrame, feed: schemas.Feed = schemas.VIDEOS) -> DataFrame:
@@ -26,4 +27,4 @@ def sequential_merge(target: DataFrame, bronze: DataFrame, feed: schemas.Feed =
     per_run_null = F.when(key.isNull(), F.col("ingestion_id"))
     order = (F.col("_run_ts").desc_nulls_last(), F.col("ingestion_id").desc_nulls_last(), *latest_order())
     last = latest_per_key(items, [feed.key, per_run_null], order).select(*feed.columns)
-    return upsert.merge(target, last, feed.key)
+    return upsert.merge(target, materialize(last), feed.key)

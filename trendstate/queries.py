@@ -17,7 +17,7 @@ from trendstate.functions import text as Tx
 from trendstate.operators import flatten, ingest, latest, ledgers, quality, replay, sync, trends, upsert
 from trendstate.plans import ingest as ingest_job
 from trendstate.plans import sync as sync_job
-from trendstate.session import new_run_dir
+from trendstate.session import materialize, new_run_dir
 from trendstate.sources.tables import read_table, table_path
 from trendstate.sources.warehouse import Warehouse
 from trendstate.streaming import landed as landed_stream
@@ -74,17 +74,17 @@ def latest_categories(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_videos(spark: SparkSession, root: str) -> DataFrame:
     """The video state after upserting the latest state of every trending video."""
-    return upsert.merge(_video_state(spark, root), latest_videos(spark, root), "song_id")
+    return upsert.merge(_video_state(spark, root), materialize(latest_videos(spark, root)), "song_id")
 
 
 def merge_videos_if_newer(spark: SparkSession, root: str) -> DataFrame:
     """As ``merge_videos``, overwriting a match only with a strictly newer row."""
-    return upsert.merge_if_newer(_video_state(spark, root), latest_videos(spark, root), "song_id")
+    return upsert.merge_if_newer(_video_state(spark, root), materialize(latest_videos(spark, root)), "song_id")
 
 
 def merge_categories(spark: SparkSession, root: str) -> DataFrame:
     """The category state after upserting the latest state of every category."""
-    return upsert.merge(_category_state(spark, root), latest_categories(spark, root), "category_id")
+    return upsert.merge(_category_state(spark, root), materialize(latest_categories(spark, root)), "category_id")
 
 
 def merge_counts(spark: SparkSession, root: str) -> DataFrame:

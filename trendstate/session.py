@@ -53,6 +53,19 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def materialize(df):
+    """Writes ``df`` once to the shared checkpoint folder and returns a frame reading it.
+
+    Used where one costly intermediate (a parsed and deduplicated batch) feeds
+    two branches of a plan: it is computed once, and a lost executor costs a
+    re-read of the checkpoint instead of a re-parse of the payloads.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{shared_dir(df.sparkSession)}/rdd-checkpoints")
+    return df.checkpoint(eager=True)
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run below ``shared_dir``."""
     return f"{shared_dir(spark)}/trendstate/{label}-{uuid.uuid4().hex[:12]}"
