@@ -481,6 +481,26 @@ STUCK_MERGES = """SELECT log_id, procedure_name, started_at,
 FROM process_log WHERE status = 'RUNNING' AND completed_at IS NULL
   AND (epoch_us(TIMESTAMP '2024-05-31 00:00:00') - epoch_us(started_at)) >= 3600000000"""
 
+REGION_FETCH_RELIABILITY = f"""WITH {_LANDED_OK}
+SELECT region, feed, count(*)::BIGINT AS attempts, count(*) FILTER (WHERE NOT ok)::BIGINT AS failures,
+       count(*) FILTER (WHERE status = 'success' AND NOT ok)::BIGINT AS bad_bodies,
+       count(*) FILTER (WHERE NOT ok) / count(*) AS failure_share
+FROM landed_ok GROUP BY region, feed"""
+
+VIDEO_STATE_ENRICHED = f"""WITH {_TRENDING_ITEMS}, {_LATEST_VIDEOS}, {_CATEGORY_ITEMS}, {_LATEST_CATEGORIES},
+videos AS (
+  SELECT {_VIDEO_COLS} FROM video_state t
+  WHERE t.song_id IS NULL OR NOT EXISTS (SELECT 1 FROM latest_videos s WHERE s.song_id = t.song_id)
+  UNION ALL SELECT * FROM latest_videos
+),
+cats AS (
+  SELECT {_CATEGORY_COLS} FROM category_state t
+  WHERE t.category_id IS NULL OR NOT EXISTS (SELECT 1 FROM latest_categories s WHERE s.category_id = t.category_id)
+  UNION ALL SELECT * FROM latest_categories
+)
+SELECT v.*, c.category_title, c.category_assignable
+FROM videos v LEFT JOIN cats c ON TRY_CAST(v.category_id AS BIGINT) = c.category_id"""
+
 # Query name -> statement, for the queries whose result SQL can state exactly.
 BY_QUERY = {
     "video_items": VIDEO_ITEMS,
@@ -532,6 +552,8 @@ BY_QUERY = {
     "process_history": PROCESS_HISTORY,
     "stuck_merges": STUCK_MERGES,
     "sequential_batch_merge": None,
+    "region_fetch_reliability": REGION_FETCH_RELIABILITY,
+    "video_state_enriched": VIDEO_STATE_ENRICHED,
     "silver_videos_run": MERGE_VIDEOS,
     "silver_categories_run": MERGE_CATEGORIES,
     "replica_to_silver_videos": MERGE_VIDEOS,

@@ -194,3 +194,17 @@ def audit_rows(summary: DataFrame, first_id: int, completed_at: Column) -> DataF
         details.alias("error_details"),
         completed_at.cast("timestamp_ntz").alias("created_at"),
     )
+
+
+def region_fetch_reliability(classified: DataFrame) -> DataFrame:
+    """Per region and feed over all landed runs: attempts, failures and failure share.
+
+    A failure is any outcome that is not successful, including bodies that
+    arrived cut short.
+    """
+    g = classified.groupBy("region", "feed").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_if(~F.col("ok")).alias("failures"),
+        F.count_if((F.col("status") == "success") & ~F.col("ok")).alias("bad_bodies"),
+    )
+    return g.withColumn("failure_share", F.col("failures") / F.col("attempts"))

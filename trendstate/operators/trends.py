@@ -224,3 +224,16 @@ def category_renames(cat_items: DataFrame) -> DataFrame:
         F.max("ingestion_time").alias("last_seen"),
         F.count_distinct("ingestion_id").alias("responses"),
     )
+
+
+def enrich_with_categories(videos: DataFrame, categories: DataFrame) -> DataFrame:
+    """Current video rows with the title and assignability of their current category.
+
+    ``category_id`` is text on videos and an integer on categories; text that
+    is not an integer, or an id with no category row, gives NULL titles.
+    """
+    cats = categories.where(F.col("category_id").isNotNull()).select(
+        F.col("category_id").alias("_cid"), "category_title", "category_assignable"
+    )
+    v = videos.withColumn("_vcid", F.col("category_id").try_cast("bigint"))
+    return v.join(cats, v["_vcid"] == cats["_cid"], "left").drop("_vcid", "_cid")

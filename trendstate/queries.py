@@ -490,3 +490,16 @@ def replica_to_silver_videos(spark: SparkSession, root: str) -> DataFrame:
         glob=False,
     )
     return merged.state
+
+
+# Additional reports ----------------------------------------------------------------
+
+
+def video_state_enriched(spark: SparkSession, root: str) -> DataFrame:
+    """The merged video state with category titles from the merged category state."""
+    return trends.enrich_with_categories(merge_videos(spark, root), merge_categories(spark, root))
+
+
+def region_fetch_reliability(spark: SparkSession, root: str) -> DataFrame:
+    """Fetch attempts, failures and failure share per region and feed."""
+    return ingest.region_fetch_reliability(ingest.classify(_landed(spark, root)))
