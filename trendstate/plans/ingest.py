@@ -32,29 +32,29 @@ class IngestResult:
     category_rows: DataFrame
 
 
+def bronze_frame(rows: DataFrame, load_id: str | None = None) -> DataFrame:
+    """Bronze rows checked for required columns, with their partition columns."""
+    out = ingest.require(rows).withColumn("ingest_date", F.to_date("created_at"))
+    return out.withColumn("load_id", F.lit(load_id)) if load_id is not None else out
+
+
 def append_bronze(rows: DataFrame, path: str, load_id: str) -> None:
-    """Appends bronze rows under ``ingest_date=<date of created_at>/load_id=<load_id>``.
-
-    Dynamic partition overwrite makes a replay of the same load replace only
-    its own partitions.
-    """
-    out = ingest.require(rows).withColumn("ingest_date", F.to_date("created_at")).withColumn("load_id", F.lit(load_id))
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*BRONZE_PARTITIONS)
-        .parquet(path)
-    )
+    """Appends bronze rows under ``ingest_date=<date of created_at>/load_id=<load_id>``."""
+    bronze_frame(rows, load_id).write.mode("append").partitionBy(*BRONZE_PARTITIONS).parquet(path)
 
 
 def read_bronze(spark: SparkSession, path: str, feed: schemas.Feed) -> DataFrame:
     return read_or_empty(spark, path, feed.bronze_schema)
 
 
+def quarantined(landed: DataFrame) -> DataFrame:
+    """Successful outcomes whose body is not a JSON object, body unmodified, keys masked in errors."""
+    return ingest.payload_problems(landed).withColumn("error", Tx.mask_api_keys("error"))
+
+
 def quarantine(landed: DataFrame, path: str, load_id: str) -> None:
-    """Writes successful outcomes whose body is not a JSON object aside, body unmodified."""
-    bad = ingest.payload_problems(landed).withColumn("error", Tx.mask_api_keys("error")).withColumn("load_id", F.lit(load_id))
-    bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_id").parquet(path)
+    """Appends the quarantined outcomes of one load."""
+    quarantined(landed).withColumn("load_id", F.lit(load_id)).write.mode("append").partitionBy("load_id").parquet(path)
 
 
 def run_ingest(

@@ -1,16 +1,18 @@
 """Current-state tables stored as numbered snapshots.
 
 Parquet has no in-place MERGE, and overwriting a path from a DataFrame that
-reads it destroys the data. Each merge therefore writes a new snapshot folder
-``batch=<n>`` computed from the newest committed snapshot below ``n`` (or the
-initial table), and then appends ``n`` to a small commit log. A snapshot that
-was written but not logged is ignored, and a replay of batch ``n`` rewrites
-only its own folder, so merges are idempotent under retries.
+reads it destroys the data. Each merge attempt therefore writes a new folder
+``batch=<n>-<attempt>`` computed from the newest committed snapshot below
+``n`` (or the initial table), and then appends ``n`` and that folder to a
+small commit log. A snapshot that was written but not committed is ignored,
+and a replay of batch ``n`` starts from the same base, so merges give the
+same state under retries. Nothing is ever overwritten.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +37,8 @@ class StateStore:
     schema: T.StructType
 
     def snapshot_path(self, batch: int) -> str:
-        return f"{self.root.rstrip('/')}/batch={batch}"
+        """A fresh folder for one attempt at ``batch``."""
+        return f"{self.root.rstrip('/')}/batch={batch}-{uuid.uuid4().hex[:12]}"
 
     @property
     def commits_path(self) -> str:
@@ -47,7 +50,7 @@ class StateStore:
             return None
         if below is not None:
             commits = commits.where(F.col("batch") < below)
-        row = commits.orderBy(F.col("batch").desc()).select("batch", "path").first()
+        row = commits.orderBy(F.col("batch").desc(), F.col("committed_at").desc()).select("batch", "path").first()
         return (int(row["batch"]), row["path"]) if row else None
 
     def read(self, spark: SparkSession, initial: DataFrame | None, below: int | None = None) -> DataFrame:
@@ -61,7 +64,7 @@ class StateStore:
 
     def write(self, state: DataFrame, batch: int) -> str:
         path = self.snapshot_path(batch)
-        state.write.mode("overwrite").parquet(path)
+        state.write.mode("errorifexists").parquet(path)
         return path
 
     def commit(self, spark: SparkSession, batch: int, path: str, at: dt.datetime | None = None) -> None:

@@ -1,9 +1,11 @@
 """Continuous ingest: landed fetch outcomes as a file stream into both bronze tables.
 
-Each micro-batch is classified, stamped and appended under its own
-``load_id=stream-<batch>`` partitions with dynamic overwrite, so a replayed
-batch replaces what its failed attempt wrote and every outcome lands once.
-Unparseable bodies go to the quarantine table the same way.
+Three streaming queries share the landed source, each with its own
+checkpoint: stamped trending rows, stamped category rows and quarantined
+bodies. Each writes through the streaming Parquet sink, whose commit log
+makes every outcome land exactly once across restarts and replays. The
+tables it writes are read through that log, so they are kept apart from the
+bronze tables that batch loads append to.
 """
 
 from __future__ import annotations
@@ -12,13 +14,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendstate import schemas
-from trendstate.functions import time as Tm
 from trendstate.operators import ingest
-from trendstate.plans.ingest import QUARANTINE, append_bronze, quarantine
+from trendstate.plans.ingest import QUARANTINE, bronze_frame, quarantined
 from trendstate.sources.tables import read_stream
 from trendstate.sources.warehouse import Warehouse, read_or_empty
 
 
+def _start(df: DataFrame, path: str, checkpoint: str, partitions: list[str], trigger: dict):
+    return (
+        df.writeStream.format("parquet")
+        .option("checkpointLocation", checkpoint)
+        .partitionBy(*partitions)
+        .trigger(**trigger)
+        .start(path)
+    )
+
+
 def run_landed_stream(
     spark: SparkSession,
     landed_path: str,
@@ -27,26 +38,17 @@ def run_landed_stream(
     trigger: dict | None = None,
     max_files: int | None = None,
 ) -> None:
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        load_id = f"stream-{batch_id}"
-        landed = batch.persist()
-        try:
-            quarantine(landed, warehouse.path(QUARANTINE), load_id)
-            stamped = ingest.stamp(ingest.classify(landed), source)
-            created = Tm.ntz(Tm.now_utc())
-            for feed in (schemas.VIDEOS, schemas.CATEGORIES):
-                append_bronze(ingest.bronze_rows(stamped, feed, source, created), warehouse.bronze(feed), load_id)
-        finally:
-            landed.unpersist()
-
-    stream = read_stream(spark, landed_path, schemas.LANDED, max_files=max_files)
-    q = (
-        stream.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", warehouse.checkpoint("landed_ingest"))
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
-    q.awaitTermination()
+    trigger = trigger or {"availableNow": True}
+    landed = read_stream(spark, landed_path, schemas.LANDED, max_files=max_files)
+    stamped = ingest.stamp(ingest.classify(landed), source)
+    queries = []
+    for feed in (schemas.VIDEOS, schemas.CATEGORIES):
+        rows = bronze_frame(ingest.bronze_rows(stamped, feed, source, F.current_timestamp()))
+        queries.append(_start(rows, warehouse.bronze(feed), warehouse.checkpoint(f"landed_{feed.name}"), ["ingest_date"], trigger))
+    bad = quarantined(landed).withColumn("load_date", F.to_date("run_ts"))
+    queries.append(_start(bad, warehouse.path(QUARANTINE), warehouse.checkpoint("landed_quarantine"), ["load_date"], trigger))
+    for q in queries:
+        q.awaitTermination()
 
 
 def bronze_by_feed(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
