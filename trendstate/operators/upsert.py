@@ -16,13 +16,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _kept(target: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Target rows whose key is NULL or absent from ``keys``.
+
+    NULL-key rows can never match, so they bypass the join instead of all
+    hashing to one join partition.
+    """
+    cols = target.columns
+    keyed = target.where(F.col(key).isNotNull())
+    kept = keyed.join(keys, on=keyed[key] == keys[key], how="left_anti").select(*cols)
+    return target.where(F.col(key).isNull()).select(*cols).unionByName(kept)
+
+
 def merge(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """Upsert ``source`` into ``target`` on ``key``; columns of ``target`` order the result."""
     cols = target.columns
     src = source.select(*cols)
     src_keys = src.select(key).where(F.col(key).isNotNull())
-    kept = target.join(src_keys, on=target[key] == src_keys[key], how="left_anti")
-    return kept.select(*cols).unionByName(src)
+    return _kept(target, src_keys, key).unionByName(src)
 
 
 def merge_if_newer(target: DataFrame, source: DataFrame, key: str, time_col: str = "ingestion_time") -> DataFrame:
@@ -46,8 +57,7 @@ def merge_if_newer(target: DataFrame, source: DataFrame, key: str, time_col: str
     newer = (F.col("_t_nulls") == 0) & F.col(time_col).isNotNull() & (F.col(time_col) > F.col("_t_max"))
     wins = judged.where(unmatched | newer).select(*cols)
     win_keys = wins.select(key).where(F.col(key).isNotNull())
-    kept = target.join(win_keys, on=target[key] == win_keys[key], how="left_anti").select(*cols)
-    return kept.unionByName(wins)
+    return _kept(target, win_keys, key).unionByName(wins)
 
 
 def merge_counts(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
@@ -61,6 +71,7 @@ def merge_counts(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     tagged = source.select(F.col(key).alias("_k"), F.lit(1).alias("_s"), F.lit(0).alias("_t")).unionByName(
         target.select(F.col(key).alias("_k"), F.lit(0).alias("_s"), F.lit(1).alias("_t"))
     )
+    # NULL keys form one group, which the partial aggregation folds to one row per map task.
     per_key = tagged.groupBy("_k").agg(F.sum("_s").alias("_s"), F.sum("_t").alias("_t"))
     null_key = F.col("_k").isNull()
     counts = per_key.agg(
