@@ -8,17 +8,25 @@ independent statement of the Spark results and the tests compare the two.
 
 from __future__ import annotations
 
-# Trending responses flattened to one row per item, item JSON kept.
-_TRENDING_ITEMS = """
-trending_docs AS (
-  SELECT ingestion_id, region, raw_json::JSON AS doc FROM trending_responses
-),
+# Responses of trending_responses with the run time their payload carries.
+TRENDING_DOCS = """SELECT ingestion_id, region, raw_json::JSON AS doc,
+       CAST(json_extract_string(raw_json::JSON, '$._pipeline_metadata.ingestion_timestamp') AS TIMESTAMP) AS ingestion_time
+FROM trending_responses"""
+
+
+def trending_items(docs: str = TRENDING_DOCS, name: str = "video_items") -> str:
+    """CTEs ending in ``name``: one typed row per item of the responses in ``docs``.
+
+    ``docs`` yields ``ingestion_id, region, doc, ingestion_time``.
+    """
+    cte = f"""
+trending_docs AS ({docs}),
 trending_raw AS (
   SELECT d.ingestion_id, d.region, p.pos::INTEGER AS item_pos,
          json_extract(d.doc, '$.items[' || p.pos || ']') AS item,
          json_extract_string(d.doc, '$.etag') AS search_etag,
          json_extract_string(d.doc, '$.kind') AS response_type,
-         CAST(json_extract_string(d.doc, '$._pipeline_metadata.ingestion_timestamp') AS TIMESTAMP) AS ingestion_time
+         d.ingestion_time
   FROM trending_docs d,
        LATERAL (SELECT unnest(range(coalesce(json_array_length(d.doc, '$.items'), 0)::BIGINT)) AS pos) p
 ),
@@ -34,12 +42,12 @@ video_items AS (
     json_extract_string(item, '$.snippet.title') AS title,
     json_extract_string(item, '$.snippet.channelId') AS channel_id,
     json_extract_string(item, '$.snippet.categoryId') AS category_id,
-    (SELECT '{' || string_agg(to_json(k)::VARCHAR || ':' || (
+    (SELECT '{{' || string_agg(to_json(k)::VARCHAR || ':' || (
         CASE WHEN json_type(th, '$."' || k || '"') = 'OBJECT' THEN
-          (SELECT '{' || string_agg(to_json(k2)::VARCHAR || ':' ||
-                   json_extract(th, '$."' || k || '"."' || k2 || '"')::VARCHAR, ',' ORDER BY k2) || '}'
+          (SELECT '{{' || string_agg(to_json(k2)::VARCHAR || ':' ||
+                   json_extract(th, '$."' || k || '"."' || k2 || '"')::VARCHAR, ',' ORDER BY k2) || '}}'
            FROM unnest(json_keys(th, '$."' || k || '"')) t2(k2))
-        ELSE json_extract(th, '$."' || k || '"')::VARCHAR END), ',' ORDER BY k) || '}'
+        ELSE json_extract(th, '$."' || k || '"')::VARCHAR END), ',' ORDER BY k) || '}}'
      FROM unnest(json_keys(th)) t(k)) AS thumbnail_details,
     json_extract_string(item, '$.snippet.description') AS song_desc,
     CAST(regexp_replace(json_extract_string(item, '$.snippet.publishedAt'), '(Z|[+-][0-9][0-9]:[0-9][0-9])$', '') AS TIMESTAMP) AS song_published_dt,
@@ -55,15 +63,23 @@ video_items AS (
     search_etag, response_type, ingestion_time
   FROM trending_th
 )"""
+    if name == "video_items":
+        return cte
+    for part in ("trending_docs", "trending_raw", "trending_th", "video_items"):
+        cte = cte.replace(part, f"{name}_{part}")
+    return cte.replace(f"{name}_video_items AS", f"{name} AS").replace(f"FROM {name}_video_items", f"FROM {name}")
+
+
+_TRENDING_ITEMS = trending_items()
 
-_VIDEO_COLS = (
+VIDEO_COLS = _VIDEO_COLS = (
     "ingestion_id, region, song_id, song_etag, song_kind, song_tags, title, channel_id, category_id, "
     "thumbnail_details, song_desc, song_published_dt, channel_title, song_default_language, song_like_count, "
     "song_view_count, song_comment_count, song_favourite_count, song_duration, song_dimension, song_definition, "
     "search_etag, response_type, ingestion_time"
 )
 
-_LATEST_VIDEOS = f"""
+LATEST_VIDEOS_CTE = _LATEST_VIDEOS = f"""
 latest_videos AS (
   SELECT {_VIDEO_COLS} FROM video_items
   QUALIFY row_number() OVER (PARTITION BY song_id ORDER BY ingestion_time DESC NULLS FIRST, region, item_pos, ingestion_id, search_etag) = 1
@@ -81,9 +97,11 @@ snapshots AS (
   QUALIFY row_number() OVER (PARTITION BY song_id, region, ingestion_id ORDER BY item_pos, ingestion_time DESC NULLS FIRST) = 1
 )"""
 
+CATEGORY_DOCS = "SELECT ingestion_id, region, raw_json::JSON AS doc FROM category_responses"
+
 _CATEGORY_ITEMS = """
 category_docs AS (
-  SELECT ingestion_id, region, raw_json::JSON AS doc FROM category_responses
+  {docs}
 ),
 category_items AS (
   SELECT d.ingestion_id, d.region, p.pos::INTEGER AS item_pos,
@@ -100,12 +118,20 @@ category_items AS (
        LATERAL (SELECT unnest(range(coalesce(json_array_length(d.doc, '$.items'), 0)::BIGINT)) AS pos) p
 )"""
 
-_CATEGORY_COLS = (
+
+def category_items(docs: str = CATEGORY_DOCS) -> str:
+    """CTEs ending in ``category_items`` over the responses in ``docs`` (``ingestion_id, region, doc``)."""
+    return _CATEGORY_ITEMS.replace("{docs}", docs)
+
+
+_CATEGORY_ITEMS = category_items()
+
+CATEGORY_COLS = _CATEGORY_COLS = (
     "ingestion_id, region, category_id, category_etag, category_kind, category_title, category_channel_id, "
     "category_assignable, search_etag, response_type, ingestion_time"
 )
 
-_LATEST_CATEGORIES = f"""
+LATEST_CATEGORIES_CTE = _LATEST_CATEGORIES = f"""
 latest_categories AS (
   SELECT {_CATEGORY_COLS} FROM category_items
   QUALIFY row_number() OVER (PARTITION BY category_id ORDER BY ingestion_time DESC NULLS FIRST, region, item_pos, ingestion_id, search_etag) = 1
