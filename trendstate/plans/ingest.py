@@ -13,12 +13,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trendstate import schemas
 from trendstate.functions import text as Tx
 from trendstate.functions import time as Tm
 from trendstate.operators import ingest
-from trendstate.sources.warehouse import BRONZE_PARTITIONS, Warehouse, read_or_empty, union_all
+from trendstate.sources.warehouse import BRONZE_PARTITIONS, Warehouse, ensure_table, read_or_empty, union_all
 
 AUDIT = "ingestion_audit"
 QUARANTINE = "landed_quarantine"
@@ -57,6 +58,18 @@ def quarantine(landed: DataFrame, path: str, load_id: str) -> None:
     quarantined(landed).withColumn("load_id", F.lit(load_id)).write.mode("append").partitionBy("load_id").parquet(path)
 
 
+def _with(schema: T.StructType, *extra: tuple[str, T.DataType]) -> T.StructType:
+    return T.StructType(schema.fields + [T.StructField(n, t, True) for n, t in extra])
+
+
+def ensure_tables(spark: SparkSession, warehouse: Warehouse) -> None:
+    """Creates the bronze and audit tables if absent; existing tables are left as they are."""
+    parts = (("ingest_date", T.DateType()), ("load_id", T.StringType()))
+    ensure_table(spark, warehouse.trending, _with(schemas.BRONZE_TRENDING, *parts), BRONZE_PARTITIONS)
+    ensure_table(spark, warehouse.categories, _with(schemas.BRONZE_CATEGORIES, *parts), BRONZE_PARTITIONS)
+    ensure_table(spark, warehouse.path(AUDIT), _with(schemas.INGESTION_AUDIT, ("load_id", T.StringType())), ("load_id",))
+
+
 def run_ingest(
     spark: SparkSession,
     landed: DataFrame,
@@ -74,6 +87,7 @@ def run_ingest(
     stamped = ingest.stamp(classified, source)
     created = Tm.ntz(load_ts)
 
+    ensure_tables(spark, warehouse)
     quarantine(landed, warehouse.path(QUARANTINE), load_id)
     for feed in (schemas.VIDEOS, schemas.CATEGORIES):
         rows = ingest.bronze_rows(stamped, feed, source, created)

@@ -61,6 +61,16 @@ def try_read(spark: SparkSession, path: str, schema: T.StructType | None = None)
         raise
 
 
+def ensure_table(spark: SparkSession, path: str, schema: T.StructType, partitions: tuple[str, ...] = ()) -> None:
+    """Creates an empty table with ``schema`` at ``path`` if none is there; never touches existing data."""
+    if try_read(spark, path) is not None:
+        return
+    writer = spark.createDataFrame([], schema).coalesce(1).write.mode("append")
+    if partitions:
+        writer = writer.partitionBy(*partitions)
+    writer.parquet(path)
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     df = try_read(spark, path, schema)
     return df if df is not None else spark.createDataFrame([], schema)
