@@ -65,19 +65,25 @@ def merge_counts(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
 
     Inserted are source rows whose key is NULL or absent from the target,
     updated those whose key matches, untouched the target rows left as they
-    were (NULL-key rows included). Only the key columns are read, and both
-    sides are counted per key in one partially aggregated shuffle.
+    were (NULL-key rows included). Only key columns are read. The state's keys
+    are joined against the batch's key counts, the small side, which adaptive
+    execution broadcasts when it fits; only matched keys are then shuffled, so
+    the cost of a merge count follows the batch, not the size of the state.
     """
-    tagged = source.select(F.col(key).alias("_k"), F.lit(1).alias("_s"), F.lit(0).alias("_t")).unionByName(
-        target.select(F.col(key).alias("_k"), F.lit(0).alias("_s"), F.lit(1).alias("_t"))
+    spark = target.sparkSession
+    src_counts = source.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_s"))
+    tgt_keys = target.select(key).where(F.col(key).isNotNull())
+    matched = (
+        tgt_keys.join(src_counts, key)
+        .groupBy(key)
+        .agg(F.first("_s").alias("_s"), F.count(F.lit(1)).alias("_t"))
+        .agg(F.coalesce(F.sum("_s"), F.lit(0)).alias("updated"), F.coalesce(F.sum("_t"), F.lit(0)).alias("hit_rows"))
+        .first()
     )
-    # NULL keys form one group, which the partial aggregation folds to one row per map task.
-    per_key = tagged.groupBy("_k").agg(F.sum("_s").alias("_s"), F.sum("_t").alias("_t"))
-    null_key = F.col("_k").isNull()
-    counts = per_key.agg(
-        F.sum(F.when(null_key | (F.col("_t") == 0), F.col("_s")).otherwise(0)).alias("rows_inserted"),
-        F.sum(F.when(~null_key & (F.col("_t") > 0), F.col("_s")).otherwise(0)).alias("rows_updated"),
-        F.sum(F.when(null_key | (F.col("_s") == 0), F.col("_t")).otherwise(0)).alias("rows_untouched"),
+    source_rows = source.count()
+    target_rows = target.count()
+    updated, hit_rows = int(matched["updated"]), int(matched["hit_rows"])
+    row = (source_rows - updated, updated, target_rows - hit_rows, source_rows)
+    return spark.createDataFrame(
+        [row], "rows_inserted bigint, rows_updated bigint, rows_untouched bigint, rows_merged bigint"
     )
-    counts = counts.select(*[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts.columns])
-    return counts.withColumn("rows_merged", F.col("rows_inserted") + F.col("rows_updated"))
