@@ -24,7 +24,7 @@ from trendstate.streaming import landed as landed_stream
 from trendstate.streaming import replica as replica_stream_job
 from trendstate.streaming import silver as silver_stream
 
-# The clock the ledger reports are judged against, and the split of the restart runs.
+# Fixed report clock: ledger reports and sync runs measure against this time.
 REPORT_NOW = dt.datetime(2024, 5, 31, 0, 0, 0)
 
 
@@ -303,14 +303,16 @@ def _tables(spark: SparkSession, csv: str = sync_job.DEFAULT_TABLES) -> DataFram
     return ledgers.table_list(spark, Tx.name_list(csv))
 
 
-def last_watermarks(spark: SparkSession, root: str) -> DataFrame:
+def last_watermarks(spark: SparkSession, root: str, tables: str = sync_job.DEFAULT_TABLES) -> DataFrame:
     """Last successful high-water mark of each table to replicate."""
-    return ledgers.last_watermarks(_ledger(spark, root), _tables(spark)).select("table_name", "last_sync_time")
+    return ledgers.last_watermarks(_ledger(spark, root), _tables(spark, tables)).select("table_name", "last_sync_time")
 
 
-def sync_plan(spark: SparkSession, root: str) -> DataFrame:
+def sync_plan(
+    spark: SparkSession, root: str, tables: str = sync_job.DEFAULT_TABLES, now: dt.datetime = REPORT_NOW
+) -> DataFrame:
     """Each table to replicate with its last mark, the new mark and the copy mode."""
-    plan = ledgers.sync_plan(_ledger(spark, root), _tables(spark), REPORT_NOW)
+    plan = ledgers.sync_plan(_ledger(spark, root), _tables(spark, tables), now)
     return plan.select("table_name", "last_sync_time", "current_sync_time", "mode")
 
 
@@ -328,20 +330,26 @@ def incremental_extract(spark: SparkSession, root: str, cutoff: dt.datetime | No
     return sync.extract(_trending(spark, root), _trending_mark(spark, root), cutoff)
 
 
-def replica_rows(spark: SparkSession, root: str) -> DataFrame:
+def replica_rows(spark: SparkSession, root: str, cutoff: dt.datetime | None = None) -> DataFrame:
     """Rows one incremental copy writes to the all-string trending replica."""
-    return sync.stringify(incremental_extract(spark, root))
+    return sync.stringify(incremental_extract(spark, root, cutoff))
 
 
-def _sync(spark: SparkSession, root: str, tables: str) -> sync_job.SyncResult:
+def _sync(spark: SparkSession, root: str, tables: str, now: dt.datetime, cutoff: dt.datetime | None) -> sync_job.SyncResult:
     warehouse = Warehouse(new_run_dir(spark, "sync"))
     sources = {t: table_path(root, t) for t in Tx.name_list(tables)}
-    return sync_job.run_sync(spark, sources, warehouse, _ledger(spark, root), tables, REPORT_NOW)
+    return sync_job.run_sync(spark, sources, warehouse, _ledger(spark, root), tables, now, cutoff)
 
 
-def sync_run(spark: SparkSession, root: str) -> DataFrame:
+def sync_run(
+    spark: SparkSession,
+    root: str,
+    tables: str = sync_job.DEFAULT_TABLES,
+    now: dt.datetime = REPORT_NOW,
+    cutoff: dt.datetime | None = None,
+) -> DataFrame:
     """Replicate the bronze tables by high-water mark and record the ledger."""
-    return _sync(spark, root, sync_job.DEFAULT_TABLES).outcomes.select(
+    return _sync(spark, root, tables, now, cutoff).outcomes.select(
         "table_name", "last_sync_time", "current_sync_time", "records_synced", "status"
     )
 
@@ -349,15 +357,27 @@ def sync_run(spark: SparkSession, root: str) -> DataFrame:
 OUTCOME_TABLES = "trending_responses,category_responses,channel_snapshots"
 
 
-def sync_outcomes(spark: SparkSession, root: str) -> DataFrame:
+def sync_outcomes(
+    spark: SparkSession,
+    root: str,
+    tables: str = OUTCOME_TABLES,
+    now: dt.datetime = REPORT_NOW,
+    cutoff: dt.datetime | None = None,
+) -> DataFrame:
     """Per-table results of one sync, including a table that does not exist."""
-    out = _sync(spark, root, OUTCOME_TABLES).outcomes
+    out = _sync(spark, root, tables, now, cutoff).outcomes
     return out.select("table_name", "records_synced", "status", (F.col("status") == "FAILED").alias("failed"))
 
 
-def sync_summary(spark: SparkSession, root: str) -> DataFrame:
+def sync_summary(
+    spark: SparkSession,
+    root: str,
+    tables: str = OUTCOME_TABLES,
+    now: dt.datetime = REPORT_NOW,
+    cutoff: dt.datetime | None = None,
+) -> DataFrame:
     """Totals over one sync."""
-    return _sync(spark, root, OUTCOME_TABLES).summary
+    return _sync(spark, root, tables, now, cutoff).summary
 
 
 def recent_syncs(spark: SparkSession, root: str) -> DataFrame:
@@ -393,23 +413,32 @@ def _process_log(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "process_log", schemas.PROCESS_LOG)
 
 
-def _pending(spark: SparkSession, root: str) -> DataFrame:
-    return ledgers.pending_rows(_trending(spark, root), ledgers.consumed_until(_process_log(spark, root)))
+_LOGGED = object()
 
 
-def pending_trending(spark: SparkSession, root: str) -> DataFrame:
-    """Trending bronze rows not yet consumed by the video merge."""
-    return _pending(spark, root)
+def _pending(spark: SparkSession, root: str, consumed_until) -> DataFrame:
+    if consumed_until is _LOGGED:
+        consumed_until = ledgers.consumed_until(_process_log(spark, root))
+    return ledgers.pending_rows(_trending(spark, root), consumed_until)
 
 
-def has_pending(spark: SparkSession, root: str) -> DataFrame:
+def pending_trending(spark: SparkSession, root: str, consumed_until=_LOGGED) -> DataFrame:
+    """Trending bronze rows not yet consumed by the video merge.
+
+    ``consumed_until`` defaults to the last successful completion of the video
+    merge in the process log; ``None`` takes every row.
+    """
+    return _pending(spark, root, consumed_until)
+
+
+def has_pending(spark: SparkSession, root: str, consumed_until=_LOGGED) -> DataFrame:
     """Whether the video merge has anything to consume."""
-    return ledgers.has_pending(_pending(spark, root))
+    return ledgers.has_pending(_pending(spark, root, consumed_until))
 
 
-def preview_pending(spark: SparkSession, root: str) -> DataFrame:
+def preview_pending(spark: SparkSession, root: str, consumed_until=_LOGGED) -> DataFrame:
     """Ten pending trending rows, without consuming them."""
-    return ledgers.preview_pending(_pending(spark, root))
+    return ledgers.preview_pending(_pending(spark, root, consumed_until))
 
 
 def process_log_status(spark: SparkSession, root: str) -> DataFrame:
@@ -427,9 +456,9 @@ def process_history(spark: SparkSession, root: str) -> DataFrame:
     return ledgers.process_history(_process_log(spark, root))
 
 
-def stuck_merges(spark: SparkSession, root: str) -> DataFrame:
-    """Merge calls left running with no completion."""
-    return ledgers.stuck_merges(_process_log(spark, root), REPORT_NOW)
+def stuck_merges(spark: SparkSession, root: str, now: dt.datetime = REPORT_NOW) -> DataFrame:
+    """Merge calls left running with no completion, started at least an hour before ``now``."""
+    return ledgers.stuck_merges(_process_log(spark, root), now)
 
 
 def sequential_batch_merge(spark: SparkSession, root: str) -> DataFrame:
