@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.builders import T0, categories, category, empty_state, response, trending, video
@@ -137,3 +139,33 @@ def test_sequential_replay_equals_a_loop_of_merges(spark):
     replayed = replay.sequential_merge(target, bronze)
     assert sorted(looped.collect(), key=str) == sorted(replayed.collect(), key=str)
     assert replayed.where(F.col("song_id").isNull()).count() == 2
+
+
+
+@settings(max_examples=8, deadline=None)
+@given(
+    runs=st.lists(
+        st.lists(st.tuples(st.sampled_from(["a", "b", "c", None]), st.sampled_from(["US", "GB"])), min_size=1, max_size=4),
+        min_size=1,
+        max_size=4,
+    ),
+    split=st.integers(min_value=0, max_value=4),
+)
+def test_time_ordered_batches_equal_one_load(spark, runs, split):
+    docs = []
+    for i, items in enumerate(runs):
+        ts = T0 + dt.timedelta(hours=6 * i)
+        for region in ("US", "GB"):
+            listed = [video(v, title=f"{v}-{i}-{region}") for v, r in items if r == region]
+            if listed:
+                docs.append((region, ts, response(listed, run_ts=ts, region=region)))
+    if not docs:
+        return
+    bronze = trending(spark, docs)
+    cut = T0 + dt.timedelta(hours=6 * split)
+    early = bronze.where(F.col("ingestion_timestamp") < F.lit(cut).cast("timestamp_ntz"))
+    late = bronze.where(F.col("ingestion_timestamp") >= F.lit(cut).cast("timestamp_ntz"))
+    once = upsert.merge(empty_state(spark), latest_videos(bronze), "song_id").where(F.col("song_id").isNotNull())
+    stepped = upsert.merge(upsert.merge(empty_state(spark), latest_videos(early), "song_id"), latest_videos(late), "song_id")
+    stepped = stepped.where(F.col("song_id").isNotNull())
+    assert sorted(once.collect(), key=str) == sorted(stepped.collect(), key=str)
