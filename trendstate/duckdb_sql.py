@@ -527,6 +527,65 @@ cats AS (
 SELECT v.*, c.category_title, c.category_assignable
 FROM videos v LEFT JOIN cats c ON TRY_CAST(v.category_id AS BIGINT) = c.category_id"""
 
+INGEST_RERUN = f"""WITH {_LANDED_OK},
+ok AS (SELECT DISTINCT run_ts, feed, region FROM landed_ok WHERE ok),
+per AS (SELECT feed, strftime(run_ts, '%Y%m%d_%H%M%S') AS ingestion_id, region, 2 * count(*) AS bronze_rows
+        FROM landed_ok WHERE ok GROUP BY ALL)
+SELECT feed, ingestion_id, region, bronze_rows::BIGINT AS bronze_rows, 2::BIGINT AS audit_rows FROM per"""
+
+REPLICA_STREAM = """SELECT ingestion_id, region, strftime(ingestion_timestamp, '%Y-%m-%d %H:%M:%S') AS ingestion_timestamp,
+       raw_json, CAST(video_count AS VARCHAR) AS video_count, source,
+       strftime(created_at, '%Y-%m-%d %H:%M:%S') AS created_at
+FROM trending_responses"""
+
+SEQUENTIAL_BATCH_MERGE = f"""WITH {_TRENDING_ITEMS},
+runs AS (SELECT ingestion_id, min(ingestion_timestamp) AS run_ts FROM trending_responses GROUP BY ingestion_id),
+ranked AS (
+  SELECT v.*, r.run_ts FROM video_items v JOIN runs r USING (ingestion_id)
+),
+last_rows AS (
+  SELECT {_VIDEO_COLS} FROM ranked
+  QUALIFY row_number() OVER (
+    PARTITION BY song_id, CASE WHEN song_id IS NULL THEN ingestion_id END
+    ORDER BY run_ts DESC, ingestion_id DESC, ingestion_time DESC NULLS FIRST, region, item_pos, ingestion_id, search_etag) = 1
+)
+SELECT {_VIDEO_COLS} FROM video_state t
+WHERE t.song_id IS NULL OR NOT EXISTS (SELECT 1 FROM last_rows s WHERE s.song_id = t.song_id)
+UNION ALL SELECT * FROM last_rows"""
+
+_CAST_ITEMS = """SELECT '{feed}' AS feed, d.ingestion_id, d.region, p.pos::INTEGER AS item_pos,
+       json_extract(d.doc, '$.items[' || p.pos || ']') AS item
+FROM (SELECT ingestion_id, region, raw_json::JSON AS doc FROM {table} WHERE json_valid(raw_json)) d,
+     LATERAL (SELECT unnest(range(coalesce(json_array_length(d.doc, '$.items'), 0)::BIGINT)) AS pos) p"""
+
+
+def _cast_check(field: str, ok: str) -> str:
+    value = f"json_extract(item, '$.{field}')"
+    return f"""SELECT feed, ingestion_id, region, item_pos, '{field}' AS field, {value}::VARCHAR AS raw_value
+FROM items WHERE {value} IS NOT NULL AND json_type({value}) <> 'NULL' AND NOT ({ok})"""
+
+
+def _is_integer(field: str) -> str:
+    v = f"json_extract(item, '$.{field}')"
+    return (
+        f"(json_type({v}) IN ('BIGINT', 'UBIGINT') OR (json_type({v}) = 'VARCHAR' AND "
+        f"regexp_full_match(json_extract_string(item, '$.{field}'), '-?[0-9]+') AND "
+        f"TRY_CAST(json_extract_string(item, '$.{field}') AS BIGINT) IS NOT NULL))"
+    )
+
+
+CAST_FAILURES = "WITH items AS (" + _CAST_ITEMS.format(feed="trending", table="trending_responses") + " UNION ALL " + \
+    _CAST_ITEMS.format(feed="categories", table="category_responses") + ")\n" + "\nUNION ALL\n".join(
+    [_cast_check(f, _is_integer(f)) + " AND feed = 'trending'" for f in
+     ("statistics.viewCount", "statistics.likeCount", "statistics.commentCount", "statistics.favoriteCount")]
+    + [_cast_check("snippet.publishedAt",
+                   "TRY_CAST(regexp_replace(json_extract_string(item, '$.snippet.publishedAt'), '(Z|[+-][0-9][0-9]:[0-9][0-9])$', '') AS TIMESTAMP) IS NOT NULL")
+       + " AND feed = 'trending'"]
+    + [_cast_check("id", _is_integer("id")) + " AND feed = 'categories'",
+       _cast_check("snippet.assignable", "TRY_CAST(json_extract_string(item, '$.snippet.assignable') AS BOOLEAN) IS NOT NULL")
+       + " AND feed = 'categories'"]
+)
+
 # Query name -> statement, for the queries whose result SQL can state exactly.
 BY_QUERY = {
     "video_items": VIDEO_ITEMS,
@@ -577,11 +636,13 @@ BY_QUERY = {
     "silver_run_summary": SILVER_RUN_SUMMARY,
     "process_history": PROCESS_HISTORY,
     "stuck_merges": STUCK_MERGES,
-    "sequential_batch_merge": None,
+    "sequential_batch_merge": SEQUENTIAL_BATCH_MERGE,
+    "ingest_rerun": INGEST_RERUN,
+    "replica_stream": REPLICA_STREAM,
+    "cast_failures": CAST_FAILURES,
     "region_fetch_reliability": REGION_FETCH_RELIABILITY,
     "video_state_enriched": VIDEO_STATE_ENRICHED,
     "silver_videos_run": MERGE_VIDEOS,
     "silver_categories_run": MERGE_CATEGORIES,
     "replica_to_silver_videos": MERGE_VIDEOS,
 }
-BY_QUERY = {k: v for k, v in BY_QUERY.items() if v is not None}
