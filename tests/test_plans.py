@@ -61,3 +61,18 @@ def test_consecutive_windows_take_each_dated_row_once(spark, marks, stamps):
     for last, cutoff in zip(bounds[:-1], bounds[1:]):
         taken += [r.id for r in sync.extract(df, last, cutoff).collect()]
     assert sorted(taken) == sorted(i for i, s in rows if s is not None)
+
+
+def test_incremental_copy_prunes_bronze_partitions(spark, scratch_dir):
+    from tests.builders import response, trending, video
+    from trendstate.plans.ingest import append_bronze
+
+    path = os.path.join(scratch_dir, "bronze.parquet")
+    for day in (1, 2, 3):
+        ts = dt.datetime(2024, 3, day, 6)
+        append_bronze(trending(spark, [("US", ts, response([video(f"v{day}")], run_ts=ts))]), path, f"load{day}")
+    src = spark.read.parquet(path)
+    rows = sync.extract(src, dt.datetime(2024, 3, 2, 12), None)
+    p = plan(rows)
+    assert "PartitionFilters: [isnotnull(ingest_date" in p and "ingest_date" in p.split("PartitionFilters")[1][:200]
+    assert [r.ingestion_id for r in rows.collect()] == ["20240303_060000"]

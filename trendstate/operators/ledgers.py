@@ -113,10 +113,17 @@ def consumed_until(log: DataFrame, procedure: str = MERGE_VIDEOS) -> dt.datetime
 
 
 def pending_rows(bronze: DataFrame, until: dt.datetime | None) -> DataFrame:
-    """Bronze rows committed after ``until`` or with no commit time (all rows if ``until`` is NULL)."""
+    """Bronze rows committed after ``until`` or with no commit time (all rows if ``until`` is NULL).
+
+    On a table partitioned by ``ingest_date`` the implied date bound prunes
+    older partitions; undated rows live in the NULL partition and stay.
+    """
     if until is None:
         return bronze
-    return bronze.where(F.col("created_at").isNull() | (F.col("created_at") > Tm.ntz(until)))
+    rows = bronze.where(F.col("created_at").isNull() | (F.col("created_at") > Tm.ntz(until)))
+    if "ingest_date" in bronze.columns:
+        rows = rows.where(F.col("ingest_date").isNull() | (F.col("ingest_date") >= F.lit(until.date())))
+    return rows
 
 
 def has_pending(pending: DataFrame) -> DataFrame:

@@ -21,12 +21,20 @@ def extract(source: DataFrame, last_sync_time: dt.datetime | None, cutoff: dt.da
     """Rows in ``(last_sync_time, cutoff]`` by ``created_at``; all rows without a mark.
 
     The bounds are literals, so they reach the Parquet scan as pushed filters.
+    A table partitioned by ``ingest_date`` (the date of ``created_at``) also
+    gets the implied date bounds, so only partitions that can hold new rows
+    are listed and read.
     """
     rows = source
+    partitioned = "ingest_date" in source.columns
     if last_sync_time is not None:
         rows = rows.where(F.col("created_at") > Tm.ntz(last_sync_time))
+        if partitioned:
+            rows = rows.where(F.col("ingest_date") >= F.lit(last_sync_time.date()))
     if cutoff is not None:
         rows = rows.where(F.col("created_at") <= Tm.ntz(cutoff))
+        if partitioned:
+            rows = rows.where(F.col("ingest_date") <= F.lit(cutoff.date()))
     return rows
 
 
