@@ -32,20 +32,16 @@ def explode_items(bronze: DataFrame, keep: tuple[str, ...] = ("ingestion_id", "r
 
 
 def typed_items(bronze: DataFrame, feed: schemas.Feed, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per item: ``ingestion_id, region, item_pos``, the state columns, then ``keep``."""
-    base = ("ingestion_id", "region") + tuple(k for k in keep if k not in ("ingestion_id", "region"))
-    ex = explode_items(bronze, base)
+    """One row per item: ``ingestion_id, region, item_pos``, the other state columns, then ``keep``.
+
+    Item fields are read strictly (see ``functions.json.read``); the envelope
+    and bronze columns are carried through.
+    """
+    extra = tuple(k for k in keep if k not in ("ingestion_id", "region"))
+    ex = explode_items(bronze, ("ingestion_id", "region") + extra)
     fields = {f.name: J.read("_item", f.path, f.kind).alias(f.name) for f in feed.fields}
-    cols = []
-    for name in feed.columns:
-        if name in fields:
-            cols.append(fields[name])
-        else:
-            cols.append(F.col(name))
-    extra = [F.col(k) for k in base if k not in feed.columns]
-    out = ex.select(*cols, F.col("item_pos"), *extra)
-    order = ["ingestion_id", "region", "item_pos"] + [c for c in feed.columns if c not in ("ingestion_id", "region")]
-    return out.select(*order, *[k for k in base if k not in feed.columns])
+    rest = [fields.get(c, F.col(c)) for c in feed.columns if c not in ("ingestion_id", "region")]
+    return ex.select("ingestion_id", "region", "item_pos", *rest, *extra)
 
 
 def video_items(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

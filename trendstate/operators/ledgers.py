@@ -16,8 +16,8 @@ MERGE_VIDEOS = "merge_trending_videos"
 
 
 def table_list(spark: SparkSession, tables: list[str]) -> DataFrame:
-    """The configured tables as a one-column DataFrame, in the given order."""
-    return spark.createDataFrame([(t, i) for i, t in enumerate(tables)], "table_name string, _order int")
+    """The configured tables as a one-column DataFrame."""
+    return spark.createDataFrame([(t,) for t in tables], "table_name string")
 
 
 def last_watermarks(ledger: DataFrame, tables: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def last_watermarks(ledger: DataFrame, tables: DataFrame) -> DataFrame:
         .groupBy("table_name")
         .agg(F.max("current_sync_time").alias("last_sync_time"))
     )
-    return tables.join(marks, "table_name", "left").select("table_name", "last_sync_time", *[c for c in tables.columns if c != "table_name"])
+    return tables.join(marks, "table_name", "left").select("table_name", "last_sync_time")
 
 
 def sync_plan(ledger: DataFrame, tables: DataFrame, now: dt.datetime) -> DataFrame:
@@ -38,7 +38,6 @@ def sync_plan(ledger: DataFrame, tables: DataFrame, now: dt.datetime) -> DataFra
         "last_sync_time",
         Tm.ntz(now).alias("current_sync_time"),
         F.when(F.col("last_sync_time").isNull(), F.lit("full")).otherwise(F.lit("incremental")).alias("mode"),
-        *[c for c in marks.columns if c.startswith("_")],
     )
 
 
