@@ -16,6 +16,8 @@ from trendstate.plans import ingest as ingest_job
 from trendstate.plans import sync as sync_job
 from trendstate.plans.process_log import ProcessLog
 from trendstate.sources.warehouse import Warehouse
+from trendstate.streaming import landed as landed_stream
+from trendstate.streaming import replica
 from trendstate.streaming import silver as silver_stream
 
 RUN = dt.datetime(2024, 5, 27, 6, 0, 0, 123456)
@@ -171,3 +173,34 @@ def test_stream_merge_with_a_bad_counter_fails_and_keeps_the_state(spark, scratc
     trending(spark, [("US", T0, response([video("a", views="x")]))]).write.parquet(f"{bronze}/a")
     run = silver_stream.run_merge_stream(**args)
     assert run.message.startswith("FAILED") and run.state.count() == 0
+
+
+def test_landed_stream_restart_lands_each_outcome_once(spark, scratch_dir):
+    src = f"{scratch_dir}/landed.parquet"
+    rows = [(RUN, "trending", "US", "success", body(1), None), (RUN, "categories", "US", "success", body(0), None),
+            (RUN, "trending", "GB", "success", "{cut short", None)]
+    landed(spark, rows).write.parquet(f"{src}/a")
+    wh = Warehouse(f"{scratch_dir}/wh")
+    landed_stream.run_landed_stream(spark, src, wh)
+    landed_stream.run_landed_stream(spark, src, wh)
+    assert landed_stream.bronze_by_feed(spark, wh).count() == 2
+    landed(spark, [(RUN, "trending", "DE", "success", body(2), None)]).write.parquet(f"{src}/b")
+    landed_stream.run_landed_stream(spark, src, wh)
+    out = landed_stream.bronze_by_feed(spark, wh).collect()
+    assert sorted((r.feed, r.region, r.video_count) for r in out) == [
+        ("categories", "US", None), ("trending", "DE", 2), ("trending", "US", 1)
+    ]
+    assert spark.read.parquet(wh.path(ingest_job.QUARANTINE)).count() == 1
+
+
+def test_replica_stream_restart_copies_nothing_twice(spark, scratch_dir):
+    src = f"{scratch_dir}/bronze.parquet"
+    trending(spark, [("US", T0, response([video("a")]))]).write.parquet(f"{src}/a")
+    out, ckpt = f"{scratch_dir}/replica.parquet", f"{scratch_dir}/ckpt"
+    replica.run_replica_stream(spark, src, schemas.BRONZE_TRENDING, out, ckpt)
+    replica.run_replica_stream(spark, src, schemas.BRONZE_TRENDING, out, ckpt)
+    trending(spark, [("GB", T0, response([video("b")], region="GB"))]).write.parquet(f"{src}/b")
+    replica.run_replica_stream(spark, src, schemas.BRONZE_TRENDING, out, ckpt)
+    rows = replica.read_replica(spark, out, schemas.BRONZE_TRENDING).collect()
+    assert sorted(r.region for r in rows) == ["GB", "US"]
+    assert rows[0].created_at == "2024-03-01 00:01:00"
