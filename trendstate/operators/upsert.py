@@ -71,18 +71,22 @@ def merge_counts(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     the cost of a merge count follows the batch, not the size of the state.
     """
     spark = target.sparkSession
-    src_counts = source.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_s"))
+    src_counts = source.groupBy(key).agg(F.count(F.lit(1)).alias("_s"))
     tgt_keys = target.select(key).where(F.col(key).isNotNull())
-    matched = (
-        tgt_keys.join(src_counts, key)
-        .groupBy(key)
-        .agg(F.first("_s").alias("_s"), F.count(F.lit(1)).alias("_t"))
-        .agg(F.coalesce(F.sum("_s"), F.lit(0)).alias("updated"), F.coalesce(F.sum("_t"), F.lit(0)).alias("hit_rows"))
+    hits = tgt_keys.join(src_counts.where(F.col(key).isNotNull()).select(key), key).groupBy(key).agg(
+        F.count(F.lit(1)).alias("_t")
+    )
+    totals = (
+        src_counts.join(hits, src_counts[key] == hits[key], "left")
+        .agg(
+            F.coalesce(F.sum("_s"), F.lit(0)).alias("source_rows"),
+            F.coalesce(F.sum(F.when(F.col("_t").isNotNull(), F.col("_s"))), F.lit(0)).alias("updated"),
+            F.coalesce(F.sum("_t"), F.lit(0)).alias("hit_rows"),
+        )
         .first()
     )
-    source_rows = source.count()
     target_rows = target.count()
-    updated, hit_rows = int(matched["updated"]), int(matched["hit_rows"])
+    source_rows, updated, hit_rows = int(totals["source_rows"]), int(totals["updated"]), int(totals["hit_rows"])
     row = (source_rows - updated, updated, target_rows - hit_rows, source_rows)
     return spark.createDataFrame(
         [row], "rows_inserted bigint, rows_updated bigint, rows_untouched bigint, rows_merged bigint"

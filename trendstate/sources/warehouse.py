@@ -63,7 +63,7 @@ def try_read(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType, partitions: tuple[str, ...] = ()) -> None:
     """Creates an empty table with ``schema`` at ``path`` if none is there; never touches existing data."""
-    if try_read(spark, path) is not None:
+    if try_read(spark, path, schema) is not None:
         return
     writer = spark.createDataFrame([], schema).coalesce(1).write.mode("append")
     if partitions:
