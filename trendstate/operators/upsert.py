@@ -69,6 +69,7 @@ def merge_counts(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     are joined against the batch's key counts, the small side, which adaptive
     execution broadcasts when it fits; only matched keys are then shuffled, so
     the cost of a merge count follows the batch, not the size of the state.
+    ``source`` is read three times, so pass a materialized or persisted batch.
     """
     spark = target.sparkSession
     src_counts = source.groupBy(key).agg(F.count(F.lit(1)).alias("_s"))

@@ -89,8 +89,8 @@ def merge_categories(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows inserted, updated and untouched by the two upserts."""
-    videos = upsert.merge_counts(_video_state(spark, root), latest_videos(spark, root), "song_id")
-    cats = upsert.merge_counts(_category_state(spark, root), latest_categories(spark, root), "category_id")
+    videos = upsert.merge_counts(_video_state(spark, root), materialize(latest_videos(spark, root)), "song_id")
+    cats = upsert.merge_counts(_category_state(spark, root), materialize(latest_categories(spark, root)), "category_id")
     return videos.select(F.lit("videos").alias("target"), "*").unionByName(
         cats.select(F.lit("categories").alias("target"), "*")
     )
