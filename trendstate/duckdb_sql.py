@@ -586,6 +586,16 @@ CAST_FAILURES = "WITH items AS (" + _CAST_ITEMS.format(feed="trending", table="t
        + " AND feed = 'categories'"]
 )
 
+INGEST_LATENCY = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, ingestion_id, count(*)::BIGINT AS regions, min(run) AS ingestion_timestamp,
+       min(h) AS min_hours, max(h) AS max_hours, avg(h) AS avg_hours
+FROM (SELECT ingestion_id, region, min(ingestion_timestamp) AS run,
+             (epoch_us(min(created_at)) - epoch_us(min(ingestion_timestamp))) / 3600000000.0 AS h
+      FROM {t} GROUP BY ingestion_id, region)
+GROUP BY ingestion_id"""
+    for t in ("trending_responses", "category_responses")
+)
+
 # Query name -> statement, for the queries whose result SQL can state exactly.
 BY_QUERY = {
     "video_items": VIDEO_ITEMS,
@@ -642,6 +652,7 @@ BY_QUERY = {
     "cast_failures": CAST_FAILURES,
     "region_fetch_reliability": REGION_FETCH_RELIABILITY,
     "video_state_enriched": VIDEO_STATE_ENRICHED,
+    "ingest_latency": INGEST_LATENCY,
     "silver_videos_run": MERGE_VIDEOS,
     "silver_categories_run": MERGE_CATEGORIES,
     "replica_to_silver_videos": MERGE_VIDEOS,

@@ -177,3 +177,28 @@ def audit_reconciliation(audit: DataFrame, trending: DataFrame, categories: Data
         z("distinct_trending_regions").alias("distinct_trending_regions"),
         matches.alias("matches"),
     )
+
+
+def ingest_latency(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per table and run: regions loaded and hours from the run time to their first commit.
+
+    A region's first commit is its earliest non-NULL ``created_at`` for the
+    run; retried loads and late copies therefore do not stretch the figure.
+    Regions with no commit time count in ``regions`` but not in the delays.
+    """
+    out = None
+    for name, df in tables.items():
+        first = df.groupBy("ingestion_id", "region").agg(
+            F.min("ingestion_timestamp").alias("_run"), F.min("created_at").alias("_first")
+        )
+        hours = Tm.hours_between(F.col("_first"), F.col("_run"))
+        per_run = first.groupBy("ingestion_id").agg(
+            F.count(F.lit(1)).alias("regions"),
+            F.min("_run").alias("ingestion_timestamp"),
+            F.min(hours).alias("min_hours"),
+            F.max(hours).alias("max_hours"),
+            F.avg(hours).alias("avg_hours"),
+        )
+        per_run = per_run.select(F.lit(name).alias("table_name"), "*")
+        out = per_run if out is None else out.unionByName(per_run)
+    return out

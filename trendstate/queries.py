@@ -532,3 +532,10 @@ def video_state_enriched(spark: SparkSession, root: str) -> DataFrame:
 def region_fetch_reliability(spark: SparkSession, root: str) -> DataFrame:
     """Fetch attempts, failures and failure share per region and feed."""
     return ingest.region_fetch_reliability(ingest.classify(_landed(spark, root)))
+
+
+def ingest_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Hours from each run to the first bronze commit of its regions, per bronze table."""
+    return quality.ingest_latency(
+        {schemas.TRENDING_TABLE: _trending(spark, root), schemas.CATEGORY_TABLE: _categories(spark, root)}
+    )
