@@ -52,3 +52,8 @@ def parse_ntz(value: dt.datetime | str | None) -> dt.datetime | None:
 def now_utc() -> dt.datetime:
     """Current UTC wall time, without zone."""
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
+def utc_now_column() -> Column:
+    """The current UTC wall time as ``TIMESTAMP_NTZ``, whatever the session time zone."""
+    return F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())

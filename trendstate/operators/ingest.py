@@ -102,7 +102,7 @@ def bronze_rows(stamped: DataFrame, feed: schemas.Feed, source: str = schemas.DE
         F.col("raw_json"),
         F.col("video_count"),
         F.lit(source).alias("source"),
-        (created_at if created_at is not None else F.localtimestamp()).cast("timestamp_ntz").alias("created_at"),
+        (created_at if created_at is not None else Tm.utc_now_column()).cast("timestamp_ntz").alias("created_at"),
     )
     return rows.select(*feed.bronze_schema.fieldNames())
 

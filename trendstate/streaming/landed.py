@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendstate import schemas
+from trendstate.functions import time as Tm
 from trendstate.operators import ingest
 from trendstate.plans.ingest import QUARANTINE, bronze_frame, quarantined
 from trendstate.sources.tables import read_stream
@@ -43,7 +44,7 @@ def run_landed_stream(
     stamped = ingest.stamp(ingest.classify(landed), source)
     queries = []
     for feed in (schemas.VIDEOS, schemas.CATEGORIES):
-        rows = bronze_frame(ingest.bronze_rows(stamped, feed, source, F.current_timestamp()))
+        rows = bronze_frame(ingest.bronze_rows(stamped, feed, source, Tm.utc_now_column()))
         queries.append(_start(rows, warehouse.bronze(feed), warehouse.checkpoint(f"landed_{feed.name}"), ["ingest_date"], trigger))
     bad = quarantined(landed).withColumn("load_date", F.to_date("run_ts"))
     queries.append(_start(bad, warehouse.path(QUARANTINE), warehouse.checkpoint("landed_quarantine"), ["load_date"], trigger))
