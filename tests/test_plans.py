@@ -9,8 +9,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
 from trendstate import queries, schemas
 from trendstate.operators import sync
+from trendstate.operators.ranking import number_rows
 from trendstate.sources.tables import read_table
 
 
@@ -76,3 +79,12 @@ def test_incremental_copy_prunes_bronze_partitions(spark, scratch_dir):
     p = plan(rows)
     assert "PartitionFilters: [isnotnull(ingest_date" in p and "ingest_date" in p.split("PartitionFilters")[1][:200]
     assert [r.ingestion_id for r in rows.collect()] == ["20240303_060000"]
+
+
+@settings(max_examples=10, deadline=None)
+@given(keys=st.lists(st.integers(min_value=-1000, max_value=1000), min_size=0, max_size=60, unique=True),
+       start=st.integers(min_value=0, max_value=50))
+def test_distributed_numbering_matches_sorted_positions(spark, keys, start):
+    df = spark.createDataFrame([(k,) for k in keys], "k int")
+    got = {r.k: r.rank for r in number_rows(df, [F.col("k").desc()], start).collect()}
+    assert got == {k: start + i + 1 for i, k in enumerate(sorted(keys, reverse=True))}

@@ -15,6 +15,7 @@ from trendstate import schemas
 from trendstate.functions import json as J
 from trendstate.functions import text as Tx
 from trendstate.functions import time as Tm
+from trendstate.operators.ranking import number_rows
 
 METADATA_KEY = "_pipeline_metadata"
 
@@ -170,7 +171,7 @@ def max_id(df: DataFrame, column: str = "id") -> int:
 def audit_ids(landed: DataFrame, audit: DataFrame) -> DataFrame:
     """Surrogate audit ids for the runs of ``landed``, after the greatest id in ``audit``."""
     runs = landed.select("run_ts").distinct()
-    numbered = number_after(runs, max_id(audit), ["run_ts"])
+    numbered = number_rows(runs, [F.col("run_ts").asc()], max_id(audit), "id")
     return numbered.select(Tm.batch_id("run_ts").alias("ingestion_id"), "id")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendstate.functions import time as Tm
+from trendstate.operators.ranking import number_rows
 
 MERGE_VIDEOS = "merge_trending_videos"
 
@@ -168,9 +169,9 @@ def process_log_status(log: DataFrame) -> DataFrame:
 
 def process_history(log: DataFrame) -> DataFrame:
     """All log rows, numbered newest call first (NULL start last, ties by greater id)."""
-    w = Window.orderBy(F.col("started_at").desc_nulls_last(), F.col("log_id").desc_nulls_last())
+    order = [F.col("started_at").desc_nulls_last(), F.col("log_id").desc_nulls_last()]
     cols = ["log_id", "procedure_name", "status", "rows_inserted", "rows_updated", "error_message", "started_at", "completed_at"]
-    return log.withColumn("rank", F.row_number().over(w).cast("int")).select("rank", *cols)
+    return number_rows(log, order).select(F.col("rank").cast("int"), *cols)
 
 
 def stuck_merges(log: DataFrame, now: dt.datetime) -> DataFrame:
