@@ -11,7 +11,7 @@ from trendstate import queries
 from trendstate.operators import trends
 
 
-@pytest.mark.parametrize("root", ["sf0.01", "odd"])
+@pytest.mark.parametrize("root", ["sf0.01", "sf0.1", "odd"])
 def test_distinct_videos_estimate(spark, data_dir, root):
     path = os.path.join(data_dir, root)
     items = queries.video_items(spark, path).where(F.col("song_id").isNotNull())
@@ -27,7 +27,7 @@ def test_distinct_videos_estimate(spark, data_dir, root):
     assert good >= 0.95 * len(rows)
 
 
-@pytest.mark.parametrize("root", ["sf0.01", "odd"])
+@pytest.mark.parametrize("root", ["sf0.01", "sf0.1", "odd"])
 def test_view_quantiles_lie_within_one_percent_of_the_exact_rank(spark, data_dir, root):
     path = os.path.join(data_dir, root)
     snaps = trends.snapshots(queries.video_items(spark, path)).where(F.col("song_view_count").isNotNull())

@@ -182,12 +182,19 @@ def language_mix(latest_by_region: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("videos") / F.sum("videos").over(Window.partitionBy("region")))
 
 
-def approx_distinct_videos(items: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct videos per region and day."""
+def approx_distinct_videos(items: DataFrame, lg_k: int = 12) -> DataFrame:
+    """Estimated distinct videos per region and day from a DataSketches HLL sketch.
+
+    The sketch keeps exact hash lists while a group is small, so counts under a
+    few hundred are exact barring 26-bit hash collisions, and switches to HLL
+    (about 1.6% standard error at ``lg_k`` 12) beyond that. Sketches are
+    mergeable, so daily sketches can be kept and rolled up with
+    ``hll_union_agg`` instead of rescanning history.
+    """
     return (
         items.where(F.col("song_id").isNotNull())
         .groupBy("region", F.to_date("ingestion_time").alias("day"))
-        .agg(F.approx_count_distinct("song_id", rsd).alias("distinct_videos"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("song_id", lg_k)).alias("distinct_videos"))
     )
 
 
