@@ -62,3 +62,21 @@ def test_bronze_rows_of_one_ingest(spark, data_dir, root):
         assert json.loads(r.raw_json) == w["doc"] and r.video_count == w["count"] and r.source == schemas.DEFAULT_SOURCE
     for r in cats:
         assert json.loads(r.raw_json) == want[("categories", r.ingestion_id, r.region)]["doc"]
+
+
+@pytest.mark.parametrize("root", ["sf0.01", "odd"])
+def test_landed_stream_rows(spark, data_dir, root):
+    path = os.path.join(data_dir, root)
+    want = expected(path)
+    rows = queries.landed_ingest_stream(spark, path).collect()
+    assert sorted((r.feed, r.ingestion_id, r.region) for r in rows) == sorted(want)
+    for r in rows:
+        w = want[(r.feed, r.ingestion_id, r.region)]
+        assert json.loads(r.raw_json) == w["doc"] and r.video_count == w["count"] and r.source == schemas.DEFAULT_SOURCE
+
+
+def test_scheduled_merge_reaches_the_batch_merge_state(spark, data_dir):
+    path = os.path.join(data_dir, "sf0.01")
+    got = queries.silver_videos_continuous(spark, path).collect()
+    want = queries.merge_videos(spark, path).collect()
+    assert sorted(got, key=str) == sorted(want, key=str)
