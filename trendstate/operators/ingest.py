@@ -8,7 +8,7 @@ bodies are stamped with the batch metadata and appended to bronze whole.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendstate import schemas
@@ -151,17 +151,6 @@ def run_summary(classified: DataFrame) -> DataFrame:
     )
 
 
-def number_after(df: DataFrame, start: Column | int, order: list[str], name: str = "id") -> DataFrame:
-    """Adds ``name`` = ``start`` + position in ``order`` from 1.
-
-    The window has no partition, so it is meant for ledger-sized inputs such
-    as one row per run.
-    """
-    w = Window.orderBy(*order)
-    start_col = start if isinstance(start, Column) else F.lit(start)
-    return df.withColumn(name, (start_col + F.row_number().over(w)).cast("bigint"))
-
-
 def max_id(df: DataFrame, column: str = "id") -> int:
     """Greatest id in a ledger, 0 when empty."""
     value = df.agg(F.max(column)).first()[0]
@@ -177,7 +166,7 @@ def audit_ids(landed: DataFrame, audit: DataFrame) -> DataFrame:
 
 def audit_rows(summary: DataFrame, first_id: int, completed_at: Column) -> DataFrame:
     """Run summaries -> ingest audit rows with ids from ``first_id`` + 1 and count details."""
-    numbered = number_after(summary, first_id, ["started_at"])
+    numbered = number_rows(summary, [F.col("started_at").asc()], first_id, "id")
     details = F.to_json(
         F.struct(
             F.col("trending_loaded"), F.col("categories_loaded"), F.col("failed_count").alias("failed_regions")

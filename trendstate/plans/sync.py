@@ -20,6 +20,7 @@ from trendstate import schemas
 from trendstate.functions import text as Tx
 from trendstate.functions import time as Tm
 from trendstate.operators import ingest, ledgers, sync
+from trendstate.operators.ranking import number_rows
 from trendstate.sources.warehouse import Warehouse, read_or_empty, try_read, union_all
 
 LEDGER = "sync_watermark"
@@ -108,8 +109,9 @@ def record_ledger(
         return
     now = now or Tm.now_utc()
     first = ingest.max_id(current_ledger(spark, warehouse, ledger_history))
-    df = spark.createDataFrame(outcomes, OUTCOME_SCHEMA)
-    rows = ingest.number_after(df.withColumn("_o", F.monotonically_increasing_id()), first, ["_o"])
+    ordered = [(i,) + tuple(o) for i, o in enumerate(outcomes)]
+    df = spark.createDataFrame(ordered, "_o int, " + OUTCOME_SCHEMA)
+    rows = number_rows(df, [F.col("_o").asc()], first, "id")
     rows = rows.select(
         "id",
         "table_name",
