@@ -96,12 +96,12 @@ def default_rules(text: str = "text") -> dict[str, Column]:
     }
 
 
-def cascade_order(docs: DataFrame, rules: Mapping[str, Column], sample_rows: int = 2000, seed: int = 7) -> list[str]:
+def cascade_order(docs: DataFrame, text: str, rules: Mapping[str, Column], sample_rows: int = 2000, seed: int = 7) -> list[str]:
     """Rule names by rejections per second on about ``sample_rows`` random rows of ``docs``."""
     total = docs.count()
     if not total:
         return list(rules)
-    sample = stored(docs.sample(min(1.0, sample_rows / total), seed).limit(2 * sample_rows), "rule-sample")
+    sample = stored(measured(docs.select(text).sample(min(1.0, sample_rows / total), seed), text), "rule-sample")
 
     def run(rejects: Column) -> tuple[float, int]:
         began = time.perf_counter()
@@ -133,7 +133,7 @@ def judged(docs: DataFrame, text: str = "text", sample_rows: int = 2000) -> Data
     added names are replaced.
     """
     rules = default_rules(text)
-    order = cascade_order(measured(docs.select(text), text), rules, sample_rows)
+    order = cascade_order(docs, text, rules, sample_rows)
     return (
         measured(docs, text)
         .withColumn("base_failed", base_failed())

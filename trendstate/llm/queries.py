@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendstate.llm import bpe, chunks, lines, mixing, near_duplicates, quality, secrets
+from trendstate.llm import bpe, chunks, language_model, lines, mixing, near_duplicates, quality, repeats, secrets
 
 
 def documents(spark: SparkSession, root: str, *columns: str) -> DataFrame:
@@ -73,3 +73,23 @@ def lines_removed(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of near-duplicates each document belongs to, and whether it is the one to keep."""
     return near_duplicates.near_duplicates(documents(spark, root, "doc_id", "text"))
+
+
+def repeats_removed(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes of each text that exact repeats of 100 bytes cover, and a digest of the rest."""
+    cleaned = repeats.without_repeats(documents(spark, root, "doc_id", "text"))
+    n_removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, s: total + s["end"] - s["start"])
+    return cleaned.select(
+        "doc_id",
+        F.octet_length("text").cast("bigint").alias("n_bytes"),
+        n_removed.alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probabilities of each text under a model learned from six sevenths of the documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scores = language_model.scored(documents(spark, root, "doc_id", "text"), ~held_out)
+    return scores.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
