@@ -203,7 +203,7 @@ def decode(ids: Column, vocabulary: bytes) -> Column:
 
     @F.arrow_udf("binary")
     def raw(rows: pa.Array) -> pa.Array:
-        codec = _codec(vocabulary)
-        return pa.array([codec.decode(row.as_py() or []) for row in rows], pa.binary())
+        codec, values, ends = _codec(vocabulary), rows.values.to_numpy(), rows.offsets.to_pylist()
+        return pa.array([codec.decode(values[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.binary())
 
     return raw(ids)
