@@ -8,8 +8,9 @@ samples per bit; the XOR of two sketches has few ones when the sets are alike.
 Candidates whose sketches are close are compared on their full sets.
 
 A bucket of many near copies is not compared pair by pair. All members are
-compared with its smallest id first, and then only those that are still in
-different components with each other.
+compared with its smallest id first. Of the pairs that are then still in
+different components, only those with close sketches leave the join, each in
+the first band that both share.
 """
 
 from __future__ import annotations
@@ -95,7 +96,12 @@ def estimated_similarity(a: Column, b: Column) -> Column:
     return 1 + SKETCH_BITS / 4 * F.log(1 - share) / (BANDS * BAND_ROWS)
 
 
-def _linked(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def _close(a: Column, b: Column, percent: int) -> Column:
+    """Whether two sketches may belong to linked sets. The estimate is off by 0.04 as a rule, so the margin keeps every true pair."""
+    return estimated_similarity(a, b) > percent / 100 - 0.2
+
+
+def _linked(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose sets have at least ``percent`` hundredths of their union in common."""
 
     @F.arrow_udf("boolean")
@@ -110,10 +116,7 @@ def _linked(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, percent: in
     def of(table: DataFrame, side: str, value: str) -> DataFrame:
         return table.select(F.col("doc_id").alias(side), F.col(value).alias(f"{value}_{side}"))
 
-    close = pairs.join(of(sketches, "a", "sketch"), "a").join(of(sketches, "b", "sketch"), "b")
-    # The estimate is off by 0.04 as a rule, so this margin keeps every true pair.
-    close = stored(close.where(estimated_similarity(F.col("sketch_a"), F.col("sketch_b")) > percent / 100 - 0.2).select("a", "b"), "candidates")
-    both = close.join(of(texts, "a", "text"), "a").join(of(texts, "b", "text"), "b")
+    both = pairs.join(of(texts, "a", "text"), "a").join(of(texts, "b", "text"), "b")
     return stored(both.where(alike("text_a", "text_b")).select("a", "b"), "links")
 
 
@@ -130,24 +133,34 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     worded = signed.where("size > 0 and doc_id is not null")
     classes = stored(worded.groupBy("high", "low").agg(F.min("doc_id").alias("first")), "classes")
     own = worded.join(classes.select(F.col("first").alias("doc_id"), "high", "low"), ["doc_id", "high", "low"], "left_semi")
-    banded = own.select("doc_id", F.posexplode("bands").alias("band", "value")).select("doc_id", F.xxhash64("band", "value").alias("bucket"))
+    banded = own.select("doc_id", F.posexplode("bands").alias("band", "value")).select("doc_id", "band", F.xxhash64("band", "value").alias("bucket"))
     hubs = banded.groupBy("bucket").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("last > a").drop("last")
     shared = stored(banded.join(hubs, "bucket"), "buckets")
 
     candidates = shared.select("doc_id").distinct()
-    sketches = stored(own.join(candidates, "doc_id", "left_semi").select("doc_id", "sketch"), "sketches")
+    sketches = stored(own.join(candidates, "doc_id", "left_semi").select("doc_id", "bands", "sketch"), "sketches")
     texts = stored(narrow.join(candidates, "doc_id", "left_semi"), "candidate-texts")
     spokes = shared.where("doc_id > a").select("a", F.col("doc_id").alias("b")).distinct()
-    links = _linked(spokes, sketches, texts, percent)
+    of = lambda side: sketches.select(F.col("doc_id").alias(side), F.col("sketch").alias(f"sketch_{side}"))
+    close = spokes.join(of("a"), "a").join(of("b"), "b").where(_close(F.col("sketch_a"), F.col("sketch_b"), percent))
+    links = _linked(stored(close.select("a", "b"), "candidates"), texts, percent)
 
     found = components(links)
-    labelled = shared.join(found, F.col("doc_id") == F.col("node"), "left").select("bucket", "doc_id", "a", F.coalesce("component", "doc_id").alias("component"))
+    labelled = shared.join(found, F.col("doc_id") == F.col("node"), "left").select("bucket", "band", "doc_id", "a", F.coalesce("component", "doc_id").alias("component"))
     split = labelled.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("bucket")
-    open_buckets = stored(labelled.join(split, "bucket", "left_semi").where("doc_id > a").drop("a"), "open-buckets")
+    open_buckets = labelled.join(split, "bucket", "left_semi").where("doc_id > a").drop("a")
+    open_buckets = stored(open_buckets.join(sketches, "doc_id"), "open-buckets")
     x, y = open_buckets.alias("x"), open_buckets.alias("y")
-    apart = (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.component") != F.col("y.component"))
-    rest = x.join(y, apart).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
-    found = components(found.toDF("a", "b").union(_linked(rest, sketches, texts, percent)))
+    first_shared = F.array_position(F.zip_with("x.bands", "y.bands", lambda p, q: p == q), True) - 1
+    apart = (
+        (F.col("x.bucket") == F.col("y.bucket"))
+        & (F.col("x.doc_id") < F.col("y.doc_id"))
+        & (F.col("x.component") != F.col("y.component"))
+        & _close(F.col("x.sketch"), F.col("y.sketch"), percent)
+        & (F.col("x.band") == first_shared)
+    )
+    rest = stored(x.join(y, apart).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")), "candidates")
+    found = components(found.toDF("a", "b").union(_linked(rest, texts, percent)))
 
     grouped = classes.join(found, F.col("first") == F.col("node"), "left").select("high", "low", F.coalesce("component", "first").alias("component_id"))
     out = signed.select("doc_id", "size", "high", "low").join(grouped, ["high", "low"], "left")
