@@ -190,7 +190,7 @@ def test_landed_stream_restart_lands_each_outcome_once(spark, scratch_dir):
     assert sorted((r.feed, r.region, r.video_count) for r in out) == [
         ("categories", "US", None), ("trending", "DE", 2), ("trending", "US", 1)
     ]
-    assert spark.read.parquet(wh.path(ingest_job.QUARANTINE)).count() == 1
+    assert spark.read.parquet(wh.path(f"streamed_{ingest_job.QUARANTINE}")).count() == 1
 
 
 def test_replica_stream_restart_copies_nothing_twice(spark, scratch_dir):

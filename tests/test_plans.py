@@ -59,11 +59,12 @@ def test_consecutive_windows_take_each_dated_row_once(spark, marks, stamps):
     base = dt.datetime(2024, 1, 1)
     rows = [(i, None if s is None else base + dt.timedelta(hours=s)) for i, s in enumerate(stamps)]
     df = spark.createDataFrame(rows, "id int, created_at timestamp_ntz").cache()
-    bounds = [None] + [base + dt.timedelta(hours=m) for m in sorted(marks)] + [None]
+    bounds = [base - dt.timedelta(hours=1)] + [base + dt.timedelta(hours=m) for m in sorted(marks)] + [None]
     taken = []
     for last, cutoff in zip(bounds[:-1], bounds[1:]):
         taken += [r.id for r in sync.extract(df, last, cutoff).collect()]
     assert sorted(taken) == sorted(i for i, s in rows if s is not None)
+    assert sync.extract(df, None, bounds[1]).count() == len(rows)
 
 
 def test_incremental_copy_prunes_bronze_partitions(spark, scratch_dir):

@@ -466,8 +466,8 @@ FAILED_SYNC_STREAKS = """WITH o AS (
 last_ok AS (SELECT table_name, max(seq) FILTER (WHERE status = 'SUCCESS') AS ok_seq, max(seq) AS last_seq, count(*) AS attempts
             FROM o GROUP BY table_name)
 SELECT l.table_name, l.attempts::BIGINT AS attempts,
-       (SELECT count(*) FROM o WHERE o.table_name = l.table_name AND o.status = 'FAILED'
-              AND (l.ok_seq IS NULL OR o.seq > l.ok_seq))::BIGINT AS failed_streak,
+       (SELECT count(*) FROM o WHERE o.table_name = l.table_name 
+              AND (l.ok_seq IS NULL OR (o.status = 'FAILED' AND o.seq > l.ok_seq)))::BIGINT AS failed_streak,
        (SELECT CASE WHEN o.status = 'FAILED' THEN o.error_message END FROM o
               WHERE o.table_name = l.table_name AND o.seq = l.last_seq) AS last_error,
        l.ok_seq IS NULL AS never_succeeded

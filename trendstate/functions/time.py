@@ -7,26 +7,27 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BATCH_ID_FORMAT = "yyyyMMdd_HHmmss"
-ISO_MICROS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-WHOLE_SECONDS_FORMAT = "yyyy-MM-dd HH:mm:ss"
-
 MICROS_PER_HOUR = 3_600_000_000.0
 
 
+def _text(ts: Column | str) -> Column:
+    """``yyyy-MM-dd HH:mm:ss[.fraction]``. Unlike ``date_format``, the cast keeps wall time that the session time zone skips."""
+    return (F.col(ts) if isinstance(ts, str) else ts).cast("string")
+
+
 def batch_id(ts: Column | str) -> Column:
     """Run time -> ingestion id such as ``20240101_060000``."""
-    return F.date_format(ts, BATCH_ID_FORMAT)
+    return F.translate(whole_seconds(ts), " -:", "_")
 
 
 def iso_micros(ts: Column | str) -> Column:
     """ISO 8601 text with six fraction digits and no zone."""
-    return F.date_format(ts, ISO_MICROS_FORMAT)
+    return F.concat(F.translate(whole_seconds(ts), " ", "T"), F.lit("."), F.rpad(F.substring(_text(ts), 21, 6), 6, "0"))
 
 
 def whole_seconds(ts: Column | str) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` with the fraction dropped, not rounded."""
-    return F.date_format(ts, WHOLE_SECONDS_FORMAT)
+    return F.substring(_text(ts), 1, 19)
 
 
 def hours_between(later: Column, earlier: Column) -> Column:
@@ -38,9 +39,8 @@ def ntz(value: dt.datetime | str | None) -> Column:
     """A literal ``TIMESTAMP_NTZ``."""
     if value is None:
         return F.lit(None).cast("timestamp_ntz")
-    if isinstance(value, str):
-        value = dt.datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp_ntz")
+    # As text, because a literal ``datetime`` would pass through the session time zone.
+    return F.lit(str(value)).cast("timestamp_ntz")
 
 
 def parse_ntz(value: dt.datetime | str | None) -> dt.datetime | None:

@@ -13,14 +13,13 @@ from pyspark.sql import functions as F
 
 from trendstate import schemas
 from trendstate.functions import json as J
-from trendstate.sources.tables import spread
 
 ENVELOPE = ("search_etag", "response_type", "ingestion_time")
 
 
 def explode_items(bronze: DataFrame, keep: tuple[str, ...] = ("ingestion_id", "region")) -> DataFrame:
     """``keep`` columns, the envelope, ``item_pos`` and the item as Variant."""
-    docs = spread(bronze.select(*keep, "raw_json")).select(*keep, J.parse("raw_json").alias("_doc"))
+    docs = bronze.select(*keep, "raw_json").select(*keep, J.parse("raw_json").alias("_doc"))
     exploded = docs.select(
         *keep,
         J.text("_doc", "$.etag").alias("search_etag"),

@@ -59,7 +59,7 @@ def failed_sync_streaks(ledger: DataFrame) -> DataFrame:
         F.max_by(F.struct("status", "error_message"), key).alias("_latest"),
     )
     after = ledger.join(per_table.select("table_name", "_last_ok"), "table_name").where(
-        (F.col("status") == "FAILED") & (F.col("_last_ok").isNull() | (key > F.col("_last_ok")))
+        F.col("_last_ok").isNull() | ((F.col("status") == "FAILED") & (key > F.col("_last_ok")))
     )
     streaks = after.groupBy("table_name").agg(F.count(F.lit(1)).alias("failed_streak"))
     j = per_table.join(streaks, "table_name", "left")

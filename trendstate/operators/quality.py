@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from trendstate import schemas
 from trendstate.functions import json as J
 from trendstate.functions import time as Tm
-from trendstate.sources.tables import spread
 
 # Fields the strict projections cast, with the reader that tells whether a
 # present value is readable.
@@ -31,7 +30,7 @@ def _readable(item: str, path: str, kind: str):
 
 
 def _cast_problems(bronze: DataFrame, feed: str, casts) -> DataFrame:
-    docs = spread(bronze.select("ingestion_id", "region", "raw_json")).select(
+    docs = bronze.select("ingestion_id", "region", "raw_json").select(
         "ingestion_id", "region", F.try_parse_json("raw_json").alias("_doc")
     )
     items = docs.select(

@@ -2,8 +2,8 @@
 
 A table's mark is the last ``current_sync_time`` of its successful syncs. A
 copy takes the rows with ``created_at`` after the mark and, when a cutoff is
-given, at or before it; without a mark it takes the whole table. Rows are
-copied to an all-string replica, appended by column name.
+given, at or before it; without a mark it takes the whole table, whatever the
+cutoff, because no later copy takes undated rows. Rows are copied to an all-string replica, appended by column name.
 """
 
 from __future__ import annotations
@@ -18,19 +18,19 @@ from trendstate.functions import time as Tm
 
 
 def extract(source: DataFrame, last_sync_time: dt.datetime | None, cutoff: dt.datetime | None = None) -> DataFrame:
-    """Rows in ``(last_sync_time, cutoff]`` by ``created_at``; all rows without a mark.
+    """Rows in ``(last_sync_time, cutoff]`` by ``created_at``; all rows, undated ones included, without a mark.
 
     The bounds are literals, so they reach the Parquet scan as pushed filters.
     A table partitioned by ``ingest_date`` (the date of ``created_at``) also
     gets the implied date bounds, so only partitions that can hold new rows
     are listed and read.
     """
-    rows = source
+    if last_sync_time is None:
+        return source
     partitioned = "ingest_date" in source.columns
-    if last_sync_time is not None:
-        rows = rows.where(F.col("created_at") > Tm.ntz(last_sync_time))
-        if partitioned:
-            rows = rows.where(F.col("ingest_date") >= F.lit(last_sync_time.date()))
+    rows = source.where(F.col("created_at") > Tm.ntz(last_sync_time))
+    if partitioned:
+        rows = rows.where(F.col("ingest_date") >= F.lit(last_sync_time.date()))
     if cutoff is not None:
         rows = rows.where(F.col("created_at") <= Tm.ntz(cutoff))
         if partitioned:
@@ -65,12 +65,12 @@ def stringify(rows: DataFrame) -> DataFrame:
 
 
 def check_columns(rows: DataFrame, replica_columns: list[str] | None) -> None:
-    """Raises when a copied column is absent from an existing replica."""
-    if replica_columns is None:
+    """Raises when the copied columns are not those of an existing replica."""
+    if replica_columns is None or set(rows.columns) == set(replica_columns):
         return
-    missing = [c for c in rows.columns if c not in replica_columns]
-    if missing:
-        raise ValueError(f"replica lacks columns {missing}")
+    new = sorted(set(rows.columns) - set(replica_columns))
+    gone = sorted(set(replica_columns) - set(rows.columns))
+    raise ValueError(f"replica lacks columns {new}; source lacks columns {gone}")
 
 
 def summary(outcomes: DataFrame) -> DataFrame:

@@ -237,10 +237,11 @@ def enrich_with_categories(videos: DataFrame, categories: DataFrame) -> DataFram
     """Current video rows with the title and assignability of their current category.
 
     ``category_id`` is text on videos and an integer on categories; text that
-    is not an integer, or an id with no category row, gives NULL titles.
+    is not an integer, or an id with no category row, gives NULL titles. Of
+    several rows for one category the newest counts.
     """
-    cats = categories.where(F.col("category_id").isNotNull()).select(
-        F.col("category_id").alias("_cid"), "category_title", "category_assignable"
-    )
+    version = F.struct("category_title", "category_assignable")
+    cats = categories.where(F.col("category_id").isNotNull()).groupBy(F.col("category_id").alias("_cid"))
+    cats = cats.agg(F.max_by(version, F.struct("ingestion_time", version)).alias("_c")).select("_cid", "_c.*")
     v = videos.withColumn("_vcid", F.col("category_id").try_cast("bigint"))
     return v.join(cats, v["_vcid"] == cats["_cid"], "left").drop("_vcid", "_cid")

@@ -2,7 +2,10 @@
 
 Each merge call appends a ``RUNNING`` event and then a ``SUCCESS`` or
 ``FAILED`` event with the same ``log_id``; the log view keeps the last event
-per call, so a call that never finished still shows as ``RUNNING``.
+per call, so a call that never finished still shows as ``RUNNING``. Merges that
+run side by side use different ``lane`` numbers. They never take one id, and
+each appends to a folder of its own, because two Spark writes into one folder
+can delete each other's unfinished files.
 """
 
 from __future__ import annotations
@@ -24,25 +27,26 @@ EVENTS_SCHEMA = T.StructType(
 
 
 class ProcessLog:
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
+    def __init__(self, spark: SparkSession, path: str, lane: int = 0, lanes: int = 1, after: int = 0):
+        """Ids are above ``after`` and leave ``lane`` when divided by ``lanes``."""
+        self.spark, self.path, self.lane, self.lanes, self.after = spark, path, lane, lanes, after
 
     def events(self) -> DataFrame:
         return read_or_empty(self.spark, self.path, EVENTS_SCHEMA)
 
     def view(self) -> DataFrame:
         """One row per call: its latest event."""
-        w = Window.partitionBy("log_id").orderBy(F.col("event_seq").desc())
+        w = Window.partitionBy("run_id", "log_id").orderBy(F.col("event_seq").desc())
         latest = self.events().withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
         return latest.select(*schemas.PROCESS_LOG.fieldNames())
 
     def next_id(self) -> int:
         value = self.events().agg(F.max("log_id")).first()[0]
-        return int(value or 0) + 1
+        first = max(int(value or 0), self.after) + 1
+        return first + (self.lane - first) % self.lanes
 
     def _append(self, row: tuple) -> None:
-        self.spark.createDataFrame([row], EVENTS_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+        self.spark.createDataFrame([row], EVENTS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.path}/lane={self.lane}")
 
     def start(self, procedure: str, run_id: str, started_at: dt.datetime) -> int:
         log_id = self.next_id()

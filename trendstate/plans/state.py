@@ -4,9 +4,10 @@ Parquet has no in-place MERGE, and overwriting a path from a DataFrame that
 reads it destroys the data. Each merge attempt therefore writes a new folder
 ``batch=<n>-<attempt>`` computed from the newest committed snapshot below
 ``n`` (or the initial table), and then appends ``n`` and that folder to a
-small commit log. A snapshot that was written but not committed is ignored,
-and a replay of batch ``n`` starts from the same base, so merges give the
-same state under retries. Nothing is ever overwritten.
+small commit log. The store numbers the commits itself; each also names its
+origin, a batch of one stream checkpoint. A snapshot that was written but not
+committed is ignored, and a replay of an origin takes its old number and so
+starts from the same base. Nothing is ever overwritten.
 """
 
 from __future__ import annotations
@@ -20,13 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendstate.functions import time as Tm
-from trendstate.sources.warehouse import try_read
+from trendstate.sources.warehouse import read_or_empty, try_read
 
 COMMITS_SCHEMA = T.StructType(
     [
         T.StructField("batch", T.LongType()),
         T.StructField("path", T.StringType()),
         T.StructField("committed_at", T.TimestampNTZType()),
+        T.StructField("origin", T.StringType()),
     ]
 )
 
@@ -53,6 +55,12 @@ class StateStore:
         row = commits.orderBy(F.col("batch").desc(), F.col("committed_at").desc()).select("batch", "path").first()
         return (int(row["batch"]), row["path"]) if row else None
 
+    def number_for(self, spark: SparkSession, origin: str) -> int:
+        """The number of an origin's earlier commit, else the next free one."""
+        commits = read_or_empty(spark, self.commits_path, COMMITS_SCHEMA)
+        own, last = commits.agg(F.max(F.when(F.col("origin") == origin, F.col("batch"))), F.max("batch")).first()
+        return own if own is not None else 0 if last is None else last + 1
+
     def read(self, spark: SparkSession, initial: DataFrame | None, below: int | None = None) -> DataFrame:
         """The newest committed snapshot (below ``below``), else ``initial``, else empty."""
         last = self.last_commit(spark, below)
@@ -67,6 +75,6 @@ class StateStore:
         state.write.mode("errorifexists").parquet(path)
         return path
 
-    def commit(self, spark: SparkSession, batch: int, path: str, at: dt.datetime | None = None) -> None:
-        row = spark.createDataFrame([(batch, path, at or Tm.now_utc())], COMMITS_SCHEMA)
+    def commit(self, spark: SparkSession, batch: int, path: str, origin: str | None = None, at: dt.datetime | None = None) -> None:
+        row = spark.createDataFrame([(batch, path, at or Tm.now_utc(), origin)], COMMITS_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(self.commits_path)

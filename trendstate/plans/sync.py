@@ -3,7 +3,8 @@
 Per table: read the last successful mark, copy the rows committed after it (up
 to an optional cutoff) to the replica, then, after all data writes, append one
 ledger row per table. A failing table is recorded as FAILED with its error and
-does not stop the others or move its mark. Replication is at least once: a
+does not stop the others or move its mark. With a cutoff the new mark is the cutoff,
+so the next sync takes the rows after it. Replication is at least once: a
 crash between the data write and the ledger append copies the rows again.
 """
 
@@ -20,8 +21,7 @@ from trendstate import schemas
 from trendstate.functions import text as Tx
 from trendstate.functions import time as Tm
 from trendstate.operators import ingest, ledgers, sync
-from trendstate.operators.ranking import number_rows
-from trendstate.sources.warehouse import Warehouse, read_or_empty, try_read, union_all
+from trendstate.sources.warehouse import BRONZE_PARTITIONS, Warehouse, read_or_empty, try_read, union_all
 
 LEDGER = "sync_watermark"
 DEFAULT_TABLES = "trending_responses,category_responses"
@@ -42,17 +42,20 @@ class SyncResult:
 def _copy_one(
     spark: SparkSession,
     name: str,
-    source_path: str,
+    source: str | DataFrame,
     replica_path: str,
     last: dt.datetime | None,
     cutoff: dt.datetime | None,
+    in_order: bool,
 ) -> int:
-    src = spark.read.parquet(source_path)
-    rows = sync.stringify(sync.extract(src, last, cutoff))
+    src = spark.read.parquet(source) if isinstance(source, str) else source
+    # Folder columns belong to the layout of a stored table, not to its rows.
+    rows = sync.extract(src, last, cutoff).drop(*BRONZE_PARTITIONS)
+    rows = sync.stringify(sync.ordered(rows) if in_order else rows)
     existing = try_read(spark, replica_path)
     sync.check_columns(rows, existing.columns if existing is not None else None)
     if existing is not None:
-        rows = rows.select(*[c for c in existing.columns if c in rows.columns])
+        rows = rows.select(*existing.columns)
     if rows.isEmpty():
         return 0
     obs = Observation(f"sync_{name}")
@@ -62,19 +65,23 @@ def _copy_one(
 
 def copy_tables(
     spark: SparkSession,
-    sources: Mapping[str, str],
+    sources: Mapping[str, str | DataFrame],
     warehouse: Warehouse,
     ledger_history: DataFrame | None = None,
     tables: str = DEFAULT_TABLES,
     now: dt.datetime | None = None,
     cutoff: dt.datetime | None = None,
+    in_order: bool = False,
 ) -> list[tuple]:
     """Copies each listed table to its replica; returns the per-table outcomes.
 
-    ``sources`` maps table names to their paths; a name without a path, or
-    whose path does not exist, fails. No ledger row is written here.
+    ``sources`` maps table names to their paths, or to DataFrames such as
+    opened database tables; a name without a source, or whose path does not
+    exist, fails. ``in_order`` writes the rows in commit order. No ledger row is
+    written here.
     """
     now = now or Tm.now_utc()
+    mark = min(now, cutoff) if cutoff else now
     names = Tx.name_list(tables)
     ledger = current_ledger(spark, warehouse, ledger_history)
     marks = ledgers.marks_by_table(ledger, ledgers.table_list(spark, names)) if names else {}
@@ -84,11 +91,11 @@ def copy_tables(
         try:
             if name not in sources:
                 raise FileNotFoundError(f"table {name} does not exist")
-            n = _copy_one(spark, name, sources[name], warehouse.replica(name), last, cutoff)
-            outcomes.append((name, last, now, n, "SUCCESS", None))
+            n = _copy_one(spark, name, sources[name], warehouse.replica(name), last, cutoff, in_order)
+            outcomes.append((name, last, mark, n, "SUCCESS", None))
         except Exception as e:
-            message = str(e).strip().splitlines()[0] if str(e).strip() else type(e).__name__
-            outcomes.append((name, last, now, 0, "FAILED", message[:ERROR_LIMIT]))
+            message = str(e).strip() or type(e).__name__
+            outcomes.append((name, last, mark, 0, "FAILED", message[:ERROR_LIMIT]))
     return outcomes
 
 
@@ -109,10 +116,8 @@ def record_ledger(
         return
     now = now or Tm.now_utc()
     first = ingest.max_id(current_ledger(spark, warehouse, ledger_history))
-    ordered = [(i,) + tuple(o) for i, o in enumerate(outcomes)]
-    df = spark.createDataFrame(ordered, "_o int, " + OUTCOME_SCHEMA)
-    rows = number_rows(df, [F.col("_o").asc()], first, "id")
-    rows = rows.select(
+    numbered = [(first + i, *outcome) for i, outcome in enumerate(outcomes, 1)]
+    rows = spark.createDataFrame(numbered, "id bigint, " + OUTCOME_SCHEMA).select(
         "id",
         "table_name",
         "last_sync_time",
@@ -128,16 +133,17 @@ def record_ledger(
 
 def run_sync(
     spark: SparkSession,
-    sources: Mapping[str, str],
+    sources: Mapping[str, str | DataFrame],
     warehouse: Warehouse,
     ledger_history: DataFrame | None = None,
     tables: str = DEFAULT_TABLES,
     now: dt.datetime | None = None,
     cutoff: dt.datetime | None = None,
+    in_order: bool = False,
 ) -> SyncResult:
     """Copies, then records the ledger; returns per-table outcomes and the totals."""
     now = now or Tm.now_utc()
-    outcomes = copy_tables(spark, sources, warehouse, ledger_history, tables, now, cutoff)
+    outcomes = copy_tables(spark, sources, warehouse, ledger_history, tables, now, cutoff, in_order)
     record_ledger(spark, outcomes, warehouse, ledger_history, now)
     df = spark.createDataFrame(outcomes, OUTCOME_SCHEMA)
     return SyncResult(df, sync.summary(df))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from trendstate import schemas
 from trendstate.functions import text as Tx
-from trendstate.operators import flatten, ingest, latest, ledgers, quality, replay, sync, trends, upsert
+from trendstate.operators import changes, flatten, ingest, latest, ledgers, quality, replay, sync, trends, upsert
 from trendstate.plans import ingest as ingest_job
 from trendstate.plans import sync as sync_job
 from trendstate.session import materialize, new_run_dir
@@ -89,8 +89,11 @@ def merge_categories(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows inserted, updated and untouched by the two upserts."""
-    videos = upsert.merge_counts(_video_state(spark, root), materialize(latest_videos(spark, root)), "song_id")
-    cats = upsert.merge_counts(_category_state(spark, root), materialize(latest_categories(spark, root)), "category_id")
+    # The latest states hold one row per key, so the distinct keys give their counts.
+    video_ids = materialize(video_items(spark, root).select("song_id").distinct())
+    category_ids = materialize(category_items(spark, root).select("category_id").distinct())
+    videos = upsert.merge_counts(_video_state(spark, root), video_ids, "song_id")
+    cats = upsert.merge_counts(_category_state(spark, root), category_ids, "category_id")
     return videos.select(F.lit("videos").alias("target"), "*").unionByName(
         cats.select(F.lit("categories").alias("target"), "*")
     )
@@ -539,3 +542,52 @@ def ingest_latency(spark: SparkSession, root: str) -> DataFrame:
     return quality.ingest_latency(
         {schemas.TRENDING_TABLE: _trending(spark, root), schemas.CATEGORY_TABLE: _categories(spark, root)}
     )
+
+
+def silver_merges_run(spark: SparkSession, root: str) -> DataFrame:
+    """Run the video merge and the category merge side by side, log both, and report each merge's outcome."""
+    run = new_run_dir(spark, "silver-merges")
+    inputs = {
+        schemas.VIDEOS: (schemas.TRENDING_TABLE, _video_state(spark, root)),
+        schemas.CATEGORIES: (schemas.CATEGORY_TABLE, _category_state(spark, root)),
+    }
+    jobs = {
+        feed: {
+            "bronze_path": table_path(root, table),
+            "state_root": f"{run}/{feed.name}_state",
+            "checkpoint": f"{run}/_checkpoints/{feed.name}",
+            "initial": state,
+        }
+        for feed, (table, state) in inputs.items()
+    }
+    after = ingest.max_id(read_table(spark, root, "process_log").select(F.col("log_id").alias("id")))
+    merged = silver_stream.run_merges(jobs, spark, f"{run}/process_log.parquet", after)
+    failed = {feed: m.message.startswith("FAILED") for feed, m in merged.items()}
+    rows = [
+        (feed.procedure, m.log_ids[-1], "FAILED" if failed[feed] else "SUCCESS", *((0, 0) if failed[feed] else (m.inserted, m.updated)), not any(failed.values()))
+        for feed, m in merged.items()
+    ]
+    return spark.createDataFrame(
+        rows, "procedure_name string, log_id bigint, status string, rows_inserted bigint, rows_updated bigint, run_succeeded boolean"
+    )
+
+
+def trending_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """How each run changed a region's trending list: new, kept, returning and dropped videos."""
+    items = flatten.video_items(_trending(spark, root), ("ingestion_timestamp",))
+    return changes.trending_turnover(items.select("region", "ingestion_timestamp", "song_id"))
+
+
+def category_title_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Each category's titles over time, all regions and runs merged into one timeline."""
+    return changes.category_title_changes(category_items(spark, root))
+
+
+def replica_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Missing, repeated and unknown rows of each stored replica, measured against bronze up to the last mark."""
+    pairs = {schemas.TRENDING_TABLE: (_trending(spark, root), "trending_replica"), schemas.CATEGORY_TABLE: (_categories(spark, root), "category_replica")}
+    marks = ledgers.marks_by_table(_ledger(spark, root), _tables(spark, sync_job.DEFAULT_TABLES))
+    first, second = [
+        changes.reconciliation(bronze, read_table(spark, root, replica), name, marks.get(name)) for name, (bronze, replica) in pairs.items()
+    ]
+    return first.unionByName(second)

@@ -27,6 +27,8 @@ def configure(spark: SparkSession) -> SparkSession:
 def builder(master: str | None = None, app_name: str = "trendstate") -> SparkSession.Builder:
     """A session builder with ``SESSION_CONF`` and the web UI off."""
     b = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    # Lineage cuts are deleted once nothing refers to them.
+    b = b.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     if master:
         b = b.master(master)
     for key, value in SESSION_CONF.items():

@@ -51,10 +51,10 @@ def fetch_outcomes(requests: DataFrame, fetch: Fetch, run_ts: dt.datetime) -> Da
                 try:
                     out.append((run_ts, feed, region, "success", fetch(feed, region), None))
                 except Exception as e:
-                    out.append((run_ts, feed, region, "failed", None, _KEY.sub("key=***", str(e))[:1000]))
+                    out.append((run_ts, feed, region, "failed", None, _KEY.sub("key=***", str(e))))
             yield pd.DataFrame(out, columns=schemas.LANDED.fieldNames())
 
-    spread = requests.repartition(max(1, min(requests.sparkSession.sparkContext.defaultParallelism, 64)))
+    spread = requests.repartition(requests.sparkSession.sparkContext.defaultParallelism)
     return spread.mapInPandas(call, schemas.LANDED)
 
 

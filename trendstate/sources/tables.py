@@ -23,20 +23,6 @@ def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType |
     return df
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than the cluster has cores.
-
-    Parsing JSON payloads is the costly step; a bronze table held in a few
-    large row groups would otherwise parse in a few tasks. A table split in
-    at least as many parts as there are cores is left as it is, so large
-    inputs never pay for this shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def stream_glob(path: str) -> str:
     """A glob matching exactly ``path``.
 

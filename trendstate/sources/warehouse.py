@@ -41,6 +41,10 @@ class Warehouse:
     def bronze(self, feed: schemas.Feed) -> str:
         return self.trending if feed is schemas.VIDEOS else self.categories
 
+    def streamed(self, feed: schemas.Feed) -> str:
+        """The bronze table of the landed stream, which keeps its own commit log."""
+        return self.path(f"streamed_{schemas.TRENDING_TABLE if feed is schemas.VIDEOS else schemas.CATEGORY_TABLE}")
+
     def replica(self, name: str) -> str:
         return self.path(f"replica_{name}")
 
@@ -65,10 +69,10 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType, partition
     """Creates an empty table with ``schema`` at ``path`` if none is there; never touches existing data."""
     if try_read(spark, path, schema) is not None:
         return
-    writer = spark.createDataFrame([], schema).coalesce(1).write.mode("append")
-    if partitions:
-        writer = writer.partitionBy(*partitions)
-    writer.parquet(path)
+    # A partitioned write of no rows leaves no file, so the one empty file goes to a folder of its own.
+    first = {T.DateType(): "1970-01-01", T.StringType(): "created"}
+    folders = "".join(f"/{p}={first[schema[p].dataType]}" for p in partitions)
+    spark.createDataFrame([], schema).drop(*partitions).coalesce(1).write.mode("append").parquet(path + folders)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -45,17 +45,17 @@ def run_landed_stream(
     queries = []
     for feed in (schemas.VIDEOS, schemas.CATEGORIES):
         rows = bronze_frame(ingest.bronze_rows(stamped, feed, source, Tm.utc_now_column()))
-        queries.append(_start(rows, warehouse.bronze(feed), warehouse.checkpoint(f"landed_{feed.name}"), ["ingest_date"], trigger))
+        queries.append(_start(rows, warehouse.streamed(feed), warehouse.checkpoint(f"landed_{feed.name}"), ["ingest_date"], trigger))
     bad = quarantined(landed).withColumn("load_date", F.to_date("run_ts"))
-    queries.append(_start(bad, warehouse.path(QUARANTINE), warehouse.checkpoint("landed_quarantine"), ["load_date"], trigger))
+    queries.append(_start(bad, warehouse.path(f"streamed_{QUARANTINE}"), warehouse.checkpoint("landed_quarantine"), ["load_date"], trigger))
     for q in queries:
         q.awaitTermination()
 
 
 def bronze_by_feed(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    """Both bronze tables as one frame with a ``feed`` column."""
-    t = read_or_empty(spark, warehouse.trending, schemas.BRONZE_TRENDING).select(F.lit("trending").alias("feed"), "*")
-    c = read_or_empty(spark, warehouse.categories, schemas.BRONZE_CATEGORIES).select(
+    """Both streamed bronze tables as one frame with a ``feed`` column."""
+    t = read_or_empty(spark, warehouse.streamed(schemas.VIDEOS), schemas.BRONZE_TRENDING).select(F.lit("trending").alias("feed"), "*")
+    c = read_or_empty(spark, warehouse.streamed(schemas.CATEGORIES), schemas.BRONZE_CATEGORIES).select(
         F.lit("categories").alias("feed"), "*", F.lit(None).cast("int").alias("video_count")
     )
     return t.unionByName(c)

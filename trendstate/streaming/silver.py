@@ -13,10 +13,12 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from trendstate import schemas
@@ -37,24 +39,23 @@ class MergeRun:
     batches: list[int] = field(default_factory=list)
     inserted: int = 0
     updated: int = 0
+    log_ids: list[int] = field(default_factory=list)
 
 
-def wait_until_caught_up(query, poll_seconds: float = 0.5, timeout_seconds: float = 3600.0) -> None:
+def wait_until_caught_up(query, poll_seconds: float = 0.5) -> None:
     """Returns once a batch has run and the query is idle until its next trigger.
 
     One trigger takes every file present when it starts, so at that point the
     rows that were pending at start are merged. Unlike ``processAllAvailable``,
     this does not sit out the trigger interval to confirm nothing new arrived.
     """
-    deadline = time.monotonic() + timeout_seconds
-    while time.monotonic() < deadline:
+    while True:
         if query.exception() is not None or not query.isActive:
             return
         status = query.status
         if query.lastProgress is not None and not status["isTriggerActive"] and status["message"] == "Waiting for next trigger":
             return
         time.sleep(poll_seconds)
-    raise TimeoutError("stream did not catch up in time")
 
 
 def merge_batch(
@@ -63,14 +64,14 @@ def merge_batch(
     feed: schemas.Feed,
     store: StateStore,
     initial: DataFrame | None,
-    batch_id: int,
+    number: int,
 ) -> tuple[int, int, str]:
     """Upserts one batch of bronze rows into a new snapshot; returns (inserted, updated, path)."""
-    base = store.read(spark, initial, below=batch_id)
+    base = store.read(spark, initial, below=number)
     source = latest.latest_state(flatten.typed_items(batch, feed), feed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = upsert.merge_counts(base, source, feed.key).first()
-        path = store.write(upsert.merge(base, source, feed.key), batch_id)
+        path = store.write(upsert.merge(base, source, feed.key), number)
     finally:
         source.unpersist()
     return int(counts["rows_inserted"]), int(counts["rows_updated"]), path
@@ -89,6 +90,7 @@ def run_merge_stream(
     bronze_schema=None,
     glob: bool = True,
     run_for: Callable | None = None,
+    log: ProcessLog | None = None,
 ) -> MergeRun:
     """Consumes pending bronze rows into the current state and logs the call.
 
@@ -98,21 +100,26 @@ def run_merge_stream(
     is committed.
     """
     store = StateStore(state_root, feed.state_schema)
-    log = ProcessLog(spark, log_path)
+    log = log or ProcessLog(spark, log_path)
     run_id = uuid.uuid4().hex
     done = MergeRun(message="", state=None)
     errors: list[str] = []
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         started = Tm.now_utc()
         log_id = log.start(feed.procedure, run_id, started)
+        done.log_ids.append(log_id)
+        origin = f"{checkpoint}#{batch_id}"
         try:
-            inserted, updated, path = merge_batch(spark, batch, feed, store, initial, batch_id)
+            number = store.number_for(spark, origin)
+            inserted, updated, path = merge_batch(spark, batch, feed, store, initial, number)
             if before_commit is not None:
                 before_commit(batch_id)
-            store.commit(spark, batch_id, path)
+            store.commit(spark, number, path, origin)
         except Exception as e:
-            message = str(e).strip().splitlines()[0] if str(e).strip() else type(e).__name__
+            message = str(e).strip() or type(e).__name__
             errors.append(message)
             log.finish(log_id, feed.procedure, run_id, started, "FAILED", error=message)
             raise
@@ -128,20 +135,44 @@ def run_merge_stream(
     try:
         if run_for is not None:
             run_for(query)
-            query.stop()
         else:
             query.awaitTermination()
-    except Exception:
-        if not errors:
-            raise
+    except StreamingQueryException:
+        pass  # reported below
+    finally:
+        died = query.exception()
+        query.stop()
+    if died is not None and not errors:
+        errors.append(str(died))
+        started = Tm.now_utc()
+        log_id = log.start(feed.procedure, run_id, started)
+        log.finish(log_id, feed.procedure, run_id, started, "FAILED", error=errors[-1])
+        done.log_ids.append(log_id)
     if errors:
         done.message = f"FAILED: {errors[-1]}"
     elif not done.batches:
         started = Tm.now_utc()
         log_id = log.start(feed.procedure, run_id, started)
         log.finish(log_id, feed.procedure, run_id, started, "SUCCESS", error=SKIP_LOG)
+        done.log_ids.append(log_id)
         done.message = SKIP_MESSAGE
     else:
         done.message = f"SUCCESS: Merged {done.inserted + done.updated} rows from stream."
     done.state = store.read(spark, initial)
     return done
+
+
+def run_merges(jobs: Mapping[schemas.Feed, dict], spark: SparkSession, log_path: str, after: int = 0) -> dict[schemas.Feed, MergeRun]:
+    """Runs one merge per feed side by side; ``jobs`` holds the other arguments of ``run_merge_stream`` for each.
+
+    Neither waits for the other, and a failure of one is its message only. The
+    log ids differ and are above ``after``.
+    """
+
+    def run(lane: int, feed: schemas.Feed) -> MergeRun:
+        log = ProcessLog(spark, log_path, lane, len(jobs), after)
+        return run_merge_stream(spark, feed=feed, log_path=log_path, log=log, **jobs[feed])
+
+    with ThreadPoolExecutor(max(1, len(jobs))) as pool:
+        started = {feed: pool.submit(run, lane, feed) for lane, feed in enumerate(jobs)}
+        return {feed: job.result() for feed, job in started.items()}
