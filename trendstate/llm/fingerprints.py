@@ -92,3 +92,12 @@ def near(fingerprints: DataFrame, queries: DataFrame, radius: int = 3, blocks: i
     ]
     apart = distance(F.col("query"), F.col("found"))
     return keyed[0].join(keyed[1], "key").where(apart.between(1, radius)).select("query", "found").distinct()
+
+
+def near_counts(rows: DataFrame, radius: int = 3, blocks: int = 4) -> DataFrame:
+    """``fingerprint`` and ``n_near``, the other rows within ``radius`` bits, for fingerprints of rows that are ``asked``."""
+    values = rows.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("n"), F.max("asked").alias("asked"))
+    asked = values.where("asked")
+    found = near(values, asked, radius, blocks).join(values.select(F.col("fingerprint").alias("found"), "n"), "found")
+    others = found.select(F.col("query").alias("fingerprint"), "n").union(asked.select("fingerprint", F.col("n") - 1))
+    return others.groupBy("fingerprint").agg(F.sum("n").alias("n_near"))
