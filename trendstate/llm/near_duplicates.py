@@ -3,18 +3,22 @@
 A document's set holds its distinct runs of five words. Documents with equal
 sets form a class, represented by its smallest id. MinHash samples of the
 representatives are banded: representatives that agree on a whole band share a
-bucket and are candidates. Each also has an odd sketch, the parity of its
-samples per bit; the XOR of two sketches has few ones when the sets are alike.
-Candidates whose sketches are close are compared on their full sets.
-
-A bucket of many near copies is not compared pair by pair. All members are
-compared with its smallest id first. Of the pairs that are then still in
-different components, only those with close sketches leave the join, each in
-the first band that both share.
+bucket and are candidates. Each also has an odd sketch. It folds up to 4,096
+more samples, the smallest value in each part of the hash range, into the parity
+of the samples per bit; the XOR of two sketches has few ones when the sets are
+alike. Candidates whose sketches are close are compared on their full sets.
+
+Members of a bucket are compared with its smallest id first. That joins most of
+a large group of near copies. Only members that are then still in different
+components are compared with each other, by their sketches and in blocks, each
+pair in the first band that both share.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -27,7 +31,10 @@ from trendstate.llm.components import components
 SHINGLE_WORDS = 5
 BAND_ROWS = 4
 BANDS = 32  # misses a pair of similarity 0.75 with a chance of 5 in a million
-SKETCH_BITS = 512
+PARTS = 4096  # of the hash range, with one sample each for the sketch
+SKETCH_BITS = 2048
+MARGIN = 0.06  # over four standard deviations of the estimate from two sketches
+BLOCK = 500  # members of a bucket that one task compares with as many others
 _RANDOM = np.random.default_rng(5)
 _FACTORS = _RANDOM.integers(1, 1 << 63, BANDS * BAND_ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
 _SALTS = _RANDOM.integers(1, 1 << 63, BANDS * BAND_ROWS, np.uint64)
@@ -58,47 +65,105 @@ def _samples(runs: np.ndarray) -> np.ndarray:
     return _mix((lowest >> np.uint64(16)) + _SALTS)
 
 
-def _odd_sketch(samples: np.ndarray) -> np.ndarray:
-    counts = np.bincount((samples % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS)
-    return np.packbits(counts & 1).view(np.int64)
+def _odd_sketch(runs: np.ndarray) -> tuple[int, np.ndarray]:
+    """The number of filled parts of the hash range, and the parity of their smallest values per bit; ``runs`` is sorted."""
+    parts = runs // np.uint64(2**64 // PARTS)
+    lowest = runs[np.flatnonzero(np.diff(parts, prepend=np.uint64(PARTS)))]
+    counts = np.bincount((_mix(lowest) % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS)
+    return len(lowest), np.packbits(counts & 1).view(np.int64)
 
 
 def signature(text: Column) -> Column:
-    """Size and digest of the set, its band keys and its odd sketch; only size and digest are set for an empty one."""
+    """Size and digest of the set, its band keys, its odd sketch and the number of samples in that."""
 
-    @F.arrow_udf("struct<size:bigint,high:bigint,low:bigint,bands:array<bigint>,sketch:array<bigint>>")
+    @F.arrow_udf("struct<size:bigint,high:bigint,low:bigint,samples:bigint,bands:array<bigint>,sketch:array<bigint>>")
     def sign(texts: pa.Array) -> pa.Array:
         rows, bands, sketches = [], [], []
         for text in texts:
             runs = shingles(text.as_py() or "")
             digest = np.frombuffer(xxhash.xxh3_128_digest(runs.tobytes()), np.int64)
-            rows.append((len(runs), *digest.tolist()))
+            sampled, sketch = _odd_sketch(runs)
+            rows.append((len(runs), *digest.tolist(), sampled))
             samples = _samples(runs)
             keys = np.zeros(BANDS, np.uint64)
             for column in samples.reshape(BANDS, BAND_ROWS).T:
                 keys = _mix(keys) + column
             bands.append(keys.view(np.int64))
-            sketches.append(_odd_sketch(samples))
+            sketches.append(sketch)
         lists = [
             pa.ListArray.from_arrays(np.arange(0, (len(rows) + 1) * n, n, np.int32), np.concatenate([np.empty(0, np.int64), *values]))
             for n, values in ((BANDS, bands), (SKETCH_BITS // 64, sketches))
         ]
-        plain = [pa.array(c) for c in np.array(rows, np.int64).reshape(-1, 3).T]
-        return pa.StructArray.from_arrays(plain + lists, ["size", "high", "low", "bands", "sketch"])
+        plain = [pa.array(c) for c in np.array(rows, np.int64).reshape(-1, 4).T]
+        return pa.StructArray.from_arrays(plain + lists, ["size", "high", "low", "samples", "bands", "sketch"])
 
     return sign(text)
 
 
-def estimated_similarity(a: Column, b: Column) -> Column:
-    """Jaccard similarity from two odd sketches (0 when they differ in half of their bits)."""
-    differing = F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
-    share = F.least(differing / F.lit(SKETCH_BITS / 2), F.lit(0.999))
-    return 1 + SKETCH_BITS / 4 * F.log(1 - share) / (BANDS * BAND_ROWS)
+def estimated_similarity(differing: np.ndarray, samples: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Jaccard similarity from the number of bits in which two odd sketches differ.
+
+    ``samples`` and ``sizes`` are sums over the two sets. The estimate is
+    right on average at ``percent`` hundredths, and too high below. One more match
+    than seen is assumed, since in small sets a value may hide a shared one.
+    """
+    unshared = -SKETCH_BITS / 2 * np.log(1 - np.minimum(2 * differing / SKETCH_BITS, 0.999))
+    parts_filled = PARTS * -np.expm1(-sizes / (1 + percent / 100) / PARTS)
+    return ((samples - unshared) / 2 + 1) / parts_filled
+
+
+def _rows_of(structs: pa.Array) -> dict[str, np.ndarray]:
+    """The fields of ``structs`` as arrays with one row for each struct."""
+    columns = {field.name: column for field, column in zip(structs.type, structs.flatten())}
+    return {n: c.flatten().to_numpy().reshape(len(c), -1) if pa.types.is_list(c.type) else c.to_numpy() for n, c in columns.items()}
 
 
-def _close(a: Column, b: Column, percent: int) -> Column:
-    """Whether two sketches may belong to linked sets. The estimate is off by 0.04 as a rule, so the margin keeps every true pair."""
-    return estimated_similarity(a, b) > percent / 100 - 0.2
+def _close(x: dict[str, np.ndarray], y: dict[str, np.ndarray], percent: int) -> np.ndarray:
+    """Whether sketches may belong to linked sets, for rows of ``x`` and ``y`` that numpy broadcasts against each other."""
+    ones = np.bitwise_count((x["sketch"] ^ y["sketch"]).view(np.uint64))  # signed numbers would count the bits of their absolute value
+    differing = ones.sum(axis=-1, dtype=np.int64)
+    likeness = estimated_similarity(differing, x["samples"] + y["samples"], x["size"] + y["size"], percent)
+    return likeness >= percent / 100 - MARGIN
+
+
+def _close_spokes(percent: int) -> Callable[[Column, Column], Column]:
+    @F.arrow_udf("boolean")
+    def close(x: pa.Array, y: pa.Array) -> pa.Array:
+        return pa.array(_close(_rows_of(x), _rows_of(y), percent), pa.bool_())
+
+    return close
+
+
+def _pairs_apart(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of members of one bucket that are in different components and have close sketches.
+
+    A bucket is dealt into blocks of about ``BLOCK`` members, and each pair of blocks is one row.
+    """
+
+    @F.arrow_udf("array<struct<a:bigint,b:bigint>>")
+    def compare(xs: pa.Array, ys: pa.Array, bands: pa.Array, same: pa.Array) -> pa.Array:
+        out = []
+        for i, (band, one_block) in enumerate(zip(bands.to_pylist(), same.to_pylist())):
+            x, y = (_rows_of(side.slice(i, 1).flatten()) for side in (xs, ys))
+            found = []
+            for at in range(len(x["doc_id"])):
+                others = np.flatnonzero(y["component"] != x["component"][at])
+                others = others[others > at] if one_block else others
+                mine = {n: c[at] for n, c in x.items()}
+                others = others[_close(mine, {n: c[others] for n, c in y.items()}, percent)]
+                first_shared = (y["bands"][others] == mine["bands"]).argmax(axis=1)
+                found += [{"a": mine["doc_id"], "b": other} for other in y["doc_id"][others[first_shared == band]]]
+            out.append(found)
+        return pa.array(out, pa.list_(pa.struct({"a": pa.int64(), "b": pa.int64()})))
+
+    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    dealt = members.join(sizes, "bucket").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+    member = F.struct("doc_id", "component", "size", "samples", "bands", "sketch")
+    blocks = stored(dealt.groupBy("bucket", "band", "block").agg(F.collect_list(member).alias("members")), "blocks")
+    x, y = blocks.alias("x"), blocks.alias("y")
+    both = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.block") <= F.col("y.block")))
+    found = compare(F.col("x.members"), F.col("y.members"), F.col("x.band"), F.col("x.block") == F.col("y.block"))
+    return both.select(F.explode(found).alias("pair")).select("pair.a", "pair.b")
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -106,9 +171,9 @@ def _linked(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
 
     @F.arrow_udf("boolean")
     def alike(x: pa.Array, y: pa.Array) -> pa.Array:
-        out = []
+        out, known = [], lru_cache(100)(shingles)
         for s, t in zip(x, y):
-            one, other = shingles(s.as_py()), shingles(t.as_py())
+            one, other = known(s.as_py()), known(t.as_py())
             common = len(np.intersect1d(one, other, assume_unique=True))
             out.append(100 * common >= percent * (len(one) + len(other) - common))
         return pa.array(out, pa.bool_())
@@ -138,28 +203,18 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     shared = stored(banded.join(hubs, "bucket"), "buckets")
 
     candidates = shared.select("doc_id").distinct()
-    sketches = stored(own.join(candidates, "doc_id", "left_semi").select("doc_id", "bands", "sketch"), "sketches")
+    sketches = stored(own.join(candidates, "doc_id", "left_semi").select("doc_id", "size", "samples", "bands", "sketch"), "sketches")
     texts = stored(narrow.join(candidates, "doc_id", "left_semi"), "candidate-texts")
     spokes = shared.where("doc_id > a").select("a", F.col("doc_id").alias("b")).distinct()
-    of = lambda side: sketches.select(F.col("doc_id").alias(side), F.col("sketch").alias(f"sketch_{side}"))
-    close = spokes.join(of("a"), "a").join(of("b"), "b").where(_close(F.col("sketch_a"), F.col("sketch_b"), percent))
+    of = lambda side: sketches.select(F.col("doc_id").alias(side), F.struct("size", "samples", "sketch").alias(f"sketch_{side}"))
+    close = spokes.join(of("a"), "a").join(of("b"), "b").where(_close_spokes(percent)("sketch_a", "sketch_b"))
     links = _linked(stored(close.select("a", "b"), "candidates"), texts, percent)
 
     found = components(links)
     labelled = shared.join(found, F.col("doc_id") == F.col("node"), "left").select("bucket", "band", "doc_id", "a", F.coalesce("component", "doc_id").alias("component"))
     split = labelled.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("bucket")
     open_buckets = labelled.join(split, "bucket", "left_semi").where("doc_id > a").drop("a")
-    open_buckets = stored(open_buckets.join(sketches, "doc_id"), "open-buckets")
-    x, y = open_buckets.alias("x"), open_buckets.alias("y")
-    first_shared = F.array_position(F.zip_with("x.bands", "y.bands", lambda p, q: p == q), True) - 1
-    apart = (
-        (F.col("x.bucket") == F.col("y.bucket"))
-        & (F.col("x.doc_id") < F.col("y.doc_id"))
-        & (F.col("x.component") != F.col("y.component"))
-        & _close(F.col("x.sketch"), F.col("y.sketch"), percent)
-        & (F.col("x.band") == first_shared)
-    )
-    rest = stored(x.join(y, apart).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")), "candidates")
+    rest = stored(_pairs_apart(open_buckets.join(sketches, "doc_id"), percent), "candidates")
     found = components(found.toDF("a", "b").union(_linked(rest, texts, percent)))
 
     grouped = classes.join(found, F.col("first") == F.col("node"), "left").select("high", "low", F.coalesce("component", "first").alias("component_id"))
