@@ -4,13 +4,16 @@ Documents that share a line are compared in pairs: each later document with
 the first holder of every line the two share, so a line found in a third of
 all documents gives one pair per document. A patience diff on the line hashes
 aligns the pair, and blocks of aligned lines are deleted from the later
-document. The first document to hold a line always keeps it.
+document. An alignment reaches each line once and in order. Passages that either
+document repeats, or that changed places, are found with a suffix automaton of
+the earlier document. The first document to hold a line always keeps it.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -57,17 +60,67 @@ def patience_matches(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     return sorted(found)
 
 
+def longest_runs(a: list[int], b: list[int]) -> list[int]:
+    """For each place in ``b``, the length of the longest run of lines that ends there and that ``a`` holds too."""
+    steps: list[dict[int, int]] = [{}]
+    links, sizes, last = [-1], [0], 0
+    for x in a:
+        at, new = last, len(steps)
+        steps.append({})
+        links.append(0)
+        sizes.append(sizes[last] + 1)
+        while at >= 0 and x not in steps[at]:
+            steps[at][x] = new
+            at = links[at]
+        if at >= 0:
+            to = steps[at][x]
+            if sizes[to] > sizes[at] + 1:
+                steps.append(dict(steps[to]))
+                links.append(links[to])
+                sizes.append(sizes[at] + 1)
+                old, to = to, len(steps) - 1
+                links[old] = to
+                while at >= 0 and steps[at].get(x) == old:
+                    steps[at][x] = to
+                    at = links[at]
+            links[new] = to
+        last = new
+    out, at, length = [], 0, 0
+    for x in b:
+        while at and x not in steps[at]:
+            at = links[at]
+            length = sizes[at]
+        if x in steps[at]:
+            at, length = steps[at][x], length + 1
+        out.append(length)
+    return out
+
+
 def _copied(a: list[int], b: list[int], sizes: list[int], least: int) -> list[int]:
-    """Places in ``b`` of aligned blocks with at least ``least`` characters."""
-    out, block, last = [], [], None
-    for i, j in [*patience_matches(a, b), (-1, -1)]:
-        if block and last != (i - 1, j - 1):
-            if sum(sizes[k] for k in block) >= least:
-                out += block
-            block = []
-        block.append(j)
+    """Places in ``b`` of blocks of lines that ``a`` holds too, with at least ``least`` characters."""
+    upto = [0, *accumulate(sizes)]
+    out: set[int] = set()
+    start, last = 0, (-2, -2)
+    for i, j in [*patience_matches(a, b), (-2, -2)]:
+        if last != (i - 1, j - 1):
+            if last[1] >= 0 and upto[last[1] + 1] - upto[start] >= least:
+                out.update(range(start, last[1] + 1))
+            start = j
         last = (i, j)
-    return out
+    # Only runs of shared lines that are long enough can hold a block the alignment did not reach.
+    held, start = set(a), 0
+    for end in range(len(b) + 1):
+        if end == len(b) or b[end] not in held:
+            if upto[end] - upto[start] >= least and any(sizes[j] and j not in out for j in range(start, end)):
+                runs, low = longest_runs(a, b), len(b)
+                for j in range(len(b), 0, -1):
+                    if upto[j] - upto[j - runs[j - 1]] >= least:
+                        low = min(low, j - runs[j - 1])
+                    if low < j:
+                        out.add(j - 1)
+                break
+            start = end + 1
+    return sorted(out)
 
 
 def copied_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least_chars: int = 40) -> DataFrame:
