@@ -1,12 +1,14 @@
 """Line deduplication by aligning overlapping documents.
 
-Documents that share a line are compared in pairs: each later document with
-the first holder of every line the two share, so a line found in a third of
-all documents gives one pair per document. A patience diff on the line hashes
+Documents that share a passage are compared in pairs. Each worded line starts a
+run of consecutive lines, just long enough to count as copied, and ends another.
+A later document is paired with the first holder of each of its runs, so a run
+found in a third of all documents gives one pair per document, and a passage of
+short lines finds its source also when each line is older. A patience diff on the line hashes
 aligns the pair, and blocks of aligned lines are deleted from the later
 document. An alignment reaches each line once and in order. Passages that either
 document repeats, or that changed places, are found with a suffix automaton of
-the earlier document. The first document to hold a line always keeps it.
+the earlier document. The first document to hold a passage always keeps it.
 """
 
 from __future__ import annotations
@@ -15,7 +17,9 @@ from bisect import bisect_left
 from collections import Counter
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -123,6 +127,36 @@ def _copied(a: list[int], b: list[int], sizes: list[int], least: int) -> list[in
     return sorted(out)
 
 
+def _run_keys(hashes: Column, sizes: Column, least: int) -> Column:
+    """Hashes of the shortest runs of lines with ``least`` characters that start or end at each worded line."""
+    factor = 0x9E3779B97F4A7C15
+    inverse = pow(factor, -1, 1 << 64)
+
+    @F.arrow_udf("array<bigint>")
+    def keys(hashes: pa.Array, sizes: pa.Array) -> pa.Array:
+        counts = pc.list_value_length(hashes).to_numpy(zero_copy_only=False).astype(np.int64)
+        values, chars = hashes.flatten().to_numpy().view(np.uint64), sizes.flatten().to_numpy().astype(np.int64)
+        n, ends = len(values), np.cumsum(counts)
+        powers, inverses = (np.cumprod(np.append(np.uint64(1), np.full(n, x, np.uint64)), dtype=np.uint64) for x in (factor, inverse))
+        sums = np.append(np.uint64(0), np.cumsum(values * powers[:n], dtype=np.uint64))
+        upto = np.append(0, np.cumsum(chars))
+        row, worded = np.repeat(np.arange(len(counts)), counts), np.flatnonzero(chars)
+        # A run from line x ends before the first place with enough characters; a run to line x starts at the last such place.
+        after = np.searchsorted(upto, upto[worded] + least)
+        before = np.searchsorted(upto, upto[worded + 1] - least, side="right") - 1
+        fits, reaches = after <= ends[row[worded]], before >= (ends - counts)[row[worded]]
+        start = np.concatenate([worded[fits], before[reaches]])
+        end = np.concatenate([after[fits], worded[reaches] + 1])
+        run, holder = ((sums[end] - sums[start]) * inverses[start]).view(np.int64), row[start]
+        order = np.lexsort((run, holder))
+        run, holder = run[order], holder[order]
+        new = (np.diff(run, prepend=0) != 0) | (np.diff(holder, prepend=-1) != 0)
+        offsets = np.searchsorted(holder[new], np.arange(len(counts) + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, run[new])
+
+    return keys(hashes, sizes)
+
+
 def copied_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least_chars: int = 40) -> DataFrame:
     """``doc_id``, ``lines`` (places from 0) that repeat earlier documents, and ``sources``, the documents they repeat.
 
@@ -139,10 +173,9 @@ def copied_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", le
         ),
         "lines",
     )
-    worded = F.array_distinct(F.filter("hashes", lambda h, i: F.get("sizes", i) > 0))
-    lines = held.select("doc_id", F.explode(worded).alias("line"))
-    first = lines.groupBy("line").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last")).where("last > source")
-    pairs = lines.join(first.drop("last"), "line").where("doc_id > source").select("doc_id", "source").distinct()
+    runs = held.select("doc_id", F.explode(_run_keys(F.col("hashes"), F.col("sizes"), max(least_chars, 1))).alias("run"))
+    first = runs.groupBy("run").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last")).where("last > source")
+    pairs = runs.join(first.drop("last"), "run").where("doc_id > source").select("doc_id", "source").distinct()
 
     @F.arrow_udf("array<int>")
     def align(a: pa.Array, b: pa.Array, sizes: pa.Array) -> pa.Array:
