@@ -2,9 +2,9 @@
 
 A text's terms are its runs of three words. Each distinct term's hash votes on
 every bit of the fingerprint with a weight that grows with the logarithm of
-its count. Two fingerprints within ``radius`` bits agree on all but ``radius``
-of their blocks at least, so one table per choice of agreeing blocks, each
-looked up by equality, finds every near fingerprint.
+its count. The bits are dealt into blocks. Two fingerprints within ``radius``
+bits differ in at most ``radius // blocks`` bits of some block, so looking up
+every such variant of each block by equality finds every near fingerprint.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 BITS = 128
 TERM_WORDS = 3
+RADIUS = 14  # holds 98% of texts of 50 words or more with one word replaced, and 94% with a hundredth of the words replaced
+BLOCKS = 5
 _MIX = np.array([[0x9E3779B97F4A7C15], [0xC2B2AE3D27D4EB4F]], np.uint64)
 
 
@@ -67,37 +69,69 @@ def likeness(a: Column, b: Column) -> Column:
     return 1 - distance(a, b) / F.lit(float(BITS))
 
 
-def _block_keys(value: Column, radius: int, blocks: int) -> Column:
-    """One key per table: a hash of the table's number and of the blocks that must agree."""
-    width = BITS // blocks
-    block = [
-        F.shiftrightunsigned(value["high" if i < blocks // 2 else "low"], i * width % 64).bitwiseAND(F.lit((1 << width) - 1))
-        for i in range(blocks)
-    ]
-    tables = combinations(range(blocks), blocks - radius)
-    return F.array(*[F.xxhash64(F.lit(n), *[block[i] for i in chosen]) for n, chosen in enumerate(tables)])
+def _masks(blocks: int) -> list[int]:
+    """The bits of each block, the same in both halves of a fingerprint."""
+    return [sum(1 << i for i in range(64) if i * blocks // 64 == n) for n in range(blocks)]
+
+
+def _block_keys(value: Column, blocks: int, differing: int) -> Column:
+    """Keys of all variants of each block with up to ``differing`` other bits. The low four bits are the block's number."""
+    masks, flips = [], []
+    for n, mask in enumerate(_masks(blocks)):
+        bits = [(half, 1 << i) for half in (0, 1) for i in range(64) if mask >> i & 1]
+        for size in range(differing + 1):
+            for chosen in combinations(bits, size):
+                flips.append([sum(bit for half, bit in chosen if half == side) for side in (0, 1)])
+                masks.append((mask, n))
+    mask, number = np.array(masks, np.uint64).T
+    flip = np.array(flips, np.uint64).T
+
+    @F.arrow_udf("array<bigint>")
+    def keys(values: pa.Array) -> pa.Array:
+        high, low = (half.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)[:, None] for half in values.flatten())
+        mixed = ((high ^ flip[0]) & mask) * _MIX[0]
+        mixed = ((mixed ^ (mixed >> np.uint64(32))) + ((low ^ flip[1]) & mask)) * _MIX[1]
+        out = ((mixed ^ (mixed >> np.uint64(32))) << np.uint64(4) | number).view(np.int64)
+        return pa.ListArray.from_arrays(np.arange(0, out.size + 1, len(mask), dtype=np.int32), out.ravel())
+
+    return keys(value)
 
 
-def near(fingerprints: DataFrame, queries: DataFrame, radius: int = 3, blocks: int = 4) -> DataFrame:
+def near(fingerprints: DataFrame, queries: DataFrame, radius: int = RADIUS, blocks: int = BLOCKS) -> DataFrame:
     """All pairs (``query``, ``found``) of different fingerprints within ``radius`` bits.
 
     Both tables have a ``fingerprint`` column; equal values count once.
-    ``blocks`` is 4, 8 or 16 and larger than ``radius``. More blocks make the
-    tables' keys more selective for a wide radius, and add tables.
+    ``blocks`` is 2 to 16. Fewer blocks make the keys more selective for a
+    wide radius, and add keys per query.
     """
+    differing = radius // blocks
     keyed = [
         t.select("fingerprint").where("fingerprint is not null").distinct()
-        .select(F.col("fingerprint").alias(name), F.explode(_block_keys(F.col("fingerprint"), radius, blocks)).alias("key"))
-        for t, name in ((queries, "query"), (fingerprints, "found"))
+        .select(F.col("fingerprint").alias(name), F.explode(_block_keys(F.col("fingerprint"), blocks, bits)).alias("key"))
+        for t, name, bits in ((queries, "query", differing), (fingerprints, "found", 0))
     ]
-    apart = distance(F.col("query"), F.col("found"))
-    return keyed[0].join(keyed[1], "key").where(apart.between(1, radius)).select("query", "found").distinct()
+    query, found = F.col("query"), F.col("found")
 
+    def within(n: int, mask: int) -> Column:
+        bits = F.lit(mask - (mask >> 63 << 64))
+        apart = [F.bit_count(query[half].bitwiseXOR(found[half]).bitwiseAND(bits)) for half in ("high", "low")]
+        return F.when(apart[0] + apart[1] <= differing, n)
 
-def near_counts(rows: DataFrame, radius: int = 3, blocks: int = 4) -> DataFrame:
-    """``fingerprint`` and ``n_near``, the other rows within ``radius`` bits, for fingerprints of rows that are ``asked``."""
+    # A pair may meet in several blocks; the first of them reports it.
+    first = F.coalesce(*[within(n, mask) for n, mask in enumerate(_masks(blocks))])
+    pairs = keyed[0].join(keyed[1], "key").where(distance(query, found).between(1, radius))
+    return pairs.where(first == F.col("key").bitwiseAND(F.lit(15))).select("query", "found")
+
+
+def neighbours(rows: DataFrame, radius: int = RADIUS, blocks: int = BLOCKS) -> DataFrame:
+    """What lies within ``radius`` bits of the fingerprints of rows that are ``asked``.
+
+    ``near`` lists the other fingerprints, and ``n_near`` counts the other rows
+    that have one of these or the same.
+    """
     values = rows.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("n"), F.max("asked").alias("asked"))
     asked = values.where("asked")
     found = near(values, asked, radius, blocks).join(values.select(F.col("fingerprint").alias("found"), "n"), "found")
-    others = found.select(F.col("query").alias("fingerprint"), "n").union(asked.select("fingerprint", F.col("n") - 1))
-    return others.groupBy("fingerprint").agg(F.sum("n").alias("n_near"))
+    same = asked.select("fingerprint", F.lit(None).alias("found"), F.col("n") - 1)
+    others = found.select(F.col("query").alias("fingerprint"), "found", "n").union(same)
+    return others.groupBy("fingerprint").agg(F.sum("n").alias("n_near"), F.collect_list("found").alias("near"))
