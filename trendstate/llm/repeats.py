@@ -11,6 +11,8 @@ hold the same bytes.
   a stack scan over the common prefixes of neighbours walks the tree of prefix
   intervals. Each interval that cannot be extended to the left is a maximal
   repeat with all its occurrences; all but the first are removed.
+* An anchor with more than ``HOT`` such cells is too much for one task. Its
+  strings of ``LEAST`` bytes are compared by digest, spread over all tasks.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from trendstate.llm.common import stored, text_of
 
 LEAST = 100
 ANCHOR = 32
+HOT = 1000
 _GEAR = np.random.default_rng(2).integers(0, 1 << 32, 256, np.uint32)
 
 
@@ -166,6 +169,31 @@ def repeated_spans(docs: DataFrame, found: DataFrame) -> DataFrame:
     return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
+def repeated_strings(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """``doc_id`` and ``spans`` of strings of ``LEAST`` bytes that start earlier in another of the cells listed as ``hot``."""
+
+    def cut(batches):
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                digests, ids, starts = [], [], []
+                for doc_id, text, numbers in zip(*(c.to_pylist() for c in batch.slice(at, 500).columns)):
+                    raw = text.encode()
+                    for start, end, _ in cells(raw)[numbers].tolist():
+                        places = range(start, end - LEAST + 1)
+                        digests += [xxhash.xxh3_64_intdigest(raw[i : i + LEAST]) - (1 << 63) for i in places]
+                        ids += [doc_id] * len(places)
+                        starts += places
+                columns = [pa.array(c, pa.int64()) for c in (digests, ids, starts)]
+                yield pa.RecordBatch.from_arrays(columns, ["digest", "doc_id", "start"])
+
+    texts = docs.join(found.where(F.size("hot") > 0).select("doc_id", "hot"), "doc_id").select("doc_id", "text", "hot")
+    strings = stored(texts.mapInArrow(cut, "digest bigint, doc_id bigint, start bigint"), "strings")
+    place = F.struct("doc_id", "start")
+    repeated = strings.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
+    copies = strings.join(repeated.drop("last"), "digest").where(place != F.col("first"))
+    return copies.groupBy("doc_id").agg(F.collect_list(F.struct("start", (F.col("start") + LEAST).alias("end"))).alias("spans"))
+
+
 def _without(text: Column, copied: Column, spans: Column) -> Column:
     """Removed byte spans and remaining bytes of a text."""
 
@@ -209,13 +237,17 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     held = table.repartition("anchor").withColumn("first", F.min(F.struct("doc_id", "place")).over(by_cell))
     shared = held.withColumns({"low": F.min("whole").over(by_anchor), "high": F.max("whole").over(by_anchor)})
     marked = shared.withColumn("copied", F.struct("doc_id", "place") != F.col("first")).where("copied or low < high")
+    marked = marked.withColumn("hot", F.count(F.when(~F.col("copied"), 1)).over(by_anchor) > HOT)
     found = stored(
         marked.groupBy("doc_id").agg(
             F.collect_list(F.when(F.col("copied"), F.col("place"))).alias("copied"),
-            F.collect_list(F.when(~F.col("copied"), F.col("place"))).alias("open"),
+            F.collect_list(F.when(~F.col("copied") & ~F.col("hot"), F.col("place"))).alias("open"),
+            F.collect_list(F.when(~F.col("copied") & F.col("hot"), F.col("place"))).alias("hot"),
         ),
         "repeated-cells",
     )
     spans = repeated_spans(rows, found)
+    if not found.where(F.size("hot") > 0).isEmpty():
+        spans = spans.union(repeated_strings(rows, found)).groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
     joined = rows.join(found.select("doc_id", "copied"), "doc_id", "left").join(spans, "doc_id", "left")
     return joined.select("doc_id", "text", _without(F.col("text"), F.col("copied"), F.col("spans")).alias("r")).select("doc_id", "text", "r.*")
