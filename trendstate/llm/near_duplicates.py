@@ -33,7 +33,8 @@ BAND_ROWS = 4
 BANDS = 32  # misses a pair of similarity 0.75 with a chance of 5 in a million
 PARTS = 4096  # of the hash range, with one sample each for the sketch
 SKETCH_BITS = 2048
-MARGIN = 0.06  # over four standard deviations of the estimate from two sketches
+MARGIN = 0.06  # over four standard deviations of the estimate from two sketches of sets that are not very large
+DEVIATIONS = 4.5  # of the number of differing bits that sets of any size may have above its mean
 BLOCK = 500  # members of a bucket that one task compares with as many others
 _RANDOM = np.random.default_rng(5)
 _FACTORS = _RANDOM.integers(1, 1 << 63, BANDS * BAND_ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -112,6 +113,17 @@ def estimated_similarity(differing: np.ndarray, samples: np.ndarray, sizes: np.n
     return ((samples - unshared) / 2 + 1) / parts_filled
 
 
+def most_differing(samples: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Bits in which the sketches of sets alike to ``percent`` hundredths differ at most, by ``DEVIATIONS``."""
+    alike, union = percent / 100, sizes / (1 + percent / 100)
+    filled = PARTS * -np.expm1(-union / PARTS)
+    unshared = np.maximum(samples - 2 * alike * filled, 0)
+    even = np.exp(-2 * unshared / SKETCH_BITS)
+    of_bits = SKETCH_BITS / 4 * (1 - even**2) - even**2 * unshared
+    of_samples = 4 * even**2 * filled * alike * (1 - alike) * (1 - filled / np.maximum(union, 1))
+    return SKETCH_BITS / 2 * (1 - even) + DEVIATIONS * np.sqrt(np.maximum(of_bits + of_samples, 0))
+
+
 def _rows_of(structs: pa.Array) -> dict[str, np.ndarray]:
     """The fields of ``structs`` as arrays with one row for each struct."""
     columns = {field.name: column for field, column in zip(structs.type, structs.flatten())}
@@ -122,8 +134,9 @@ def _close(x: dict[str, np.ndarray], y: dict[str, np.ndarray], percent: int) ->
     """Whether sketches may belong to linked sets, for rows of ``x`` and ``y`` that numpy broadcasts against each other."""
     ones = np.bitwise_count((x["sketch"] ^ y["sketch"]).view(np.uint64))  # signed numbers would count the bits of their absolute value
     differing = ones.sum(axis=-1, dtype=np.int64)
-    likeness = estimated_similarity(differing, x["samples"] + y["samples"], x["size"] + y["size"], percent)
-    return likeness >= percent / 100 - MARGIN
+    samples, sizes = x["samples"] + y["samples"], x["size"] + y["size"]
+    likeness = estimated_similarity(differing, samples, sizes, percent)
+    return (likeness >= percent / 100 - MARGIN) | (differing <= most_differing(samples, sizes, percent))
 
 
 def _close_spokes(percent: int) -> Callable[[Column, Column], Column]:
