@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendstate.llm import bpe, chunks, language_model, lines, mixing, near_duplicates, quality, repeats, secrets
+from trendstate.llm import bpe, chunks, language_model, lines, mixing, near_duplicates, pieces, quality, repeats, secrets
 
 
 def documents(spark: SparkSession, root: str, *columns: str) -> DataFrame:
@@ -56,6 +56,18 @@ def token_digests(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def piece_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Token count of each text under the SentencePiece model, with digests of its ids and of the text they decode to."""
+    model = pieces.read_model()
+    encoded = documents(spark, root, "doc_id", "text").select("doc_id", pieces.encode(F.col("text"), model).alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(pieces.decode(F.col("ids"), model), 256).alias("decoded_sha256"),
+    )
+
+
 def passages_removed(spark: SparkSession, root: str) -> DataFrame:
     """Each text without passages that occurred earlier, with the bytes removed."""
     cleaned = chunks.deduplicated(documents(spark, root, "doc_id", "text"))
