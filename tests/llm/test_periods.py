@@ -41,7 +41,7 @@ def test_runs_equal_a_plain_search(spark):
 
 def test_repetitions_collapse_and_odd_texts_have_no_runs(spark, monkeypatch):
     monkeypatch.setattr(periods, "BATCH_WORDS", 500)
-    monkeypatch.setattr(periods, "QUERIES", 100)
+    monkeypatch.setattr(periods, "QUERIES", 5000)
     docs, texts = documents(spark, {30: "a b c " * 5 + "end", 31: "x " + "la " * 900, 32: "one\x1ctwo " * 6})
     got = by_id(docs.select("doc_id", periods.periodic_runs(F.col("text")).alias("found")).select("doc_id", "found.*"))
     assert len(got) == len(texts)

@@ -13,24 +13,19 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-# White space never follows other characters inside a piece, so texts can be cut
-# before each run of it, and each chunk split by the pattern on its own.
-SPACE = "\\t-\\r\\x20\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-CHUNK = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 NO_PAIR = np.int32(2**31 - 1)
 LONG_PIECE = 128
-KNOWN = 400_000
+CACHED_BYTES = 80 << 20
 
 
 def read_vocabulary(path: str | None = None) -> bytes:
@@ -44,9 +39,10 @@ class Codec:
 
     def __init__(self, vocabulary: bytes):
         ranks = {base64.b64decode(t): int(r) for t, r in (line.split() for line in vocabulary.splitlines() if line)}
-        self.tokens = [b""] * (max(ranks.values()) + 1)
+        tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
-            self.tokens[rank] = token
+            tokens[rank] = token
+        self.tokens = pa.array(tokens, pa.binary())
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.pairs = {}
         for token, rank in ranks.items():
@@ -60,7 +56,7 @@ class Codec:
         self.pair_ranks = np.append(np.fromiter(self.pairs.values(), np.int32, len(keys))[order], NO_PAIR)
         # Ids are kept as the bytes of int32 arrays: compact, and joined quickly.
         self.pieces: dict[str, bytes] = {}
-        self.chunks: dict[str, bytes] = {}
+        self.cached = 0
 
     def _pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         key = left.astype(np.int64) << 32 | right
@@ -75,8 +71,8 @@ class Codec:
         # Position ``width`` stands for "no neighbour"; its id forms no pair.
         ids = np.full((n, width + 1), -1, np.int32)
         ids[:, :width] = np.where(place < sizes[:, None], self.byte_ids[raw], -1)
-        after = np.minimum(np.arange(1, width + 2), width).astype(np.int32) + np.zeros((n, 1), np.int32)
-        before = np.arange(-1, width).astype(np.int32) + np.zeros((n, 1), np.int32)
+        after = np.minimum(np.arange(1, width + 2), width) + np.zeros((n, 1), np.int64)
+        before = np.arange(-1, width) + np.zeros((n, 1), np.int64)
         before[:, 0] = width
         tree = np.full((n, 2 * width), NO_PAIR, np.int32)
         tree[:, width:-1] = np.where(ids[:, 1:width] >= 0, self._pair_ranks(ids[:, : width - 1], ids[:, 1:width]), NO_PAIR)
@@ -84,33 +80,36 @@ class Codec:
         while level:
             tree[:, level : 2 * level] = np.minimum(tree[:, 2 * level : 4 * level : 2], tree[:, 2 * level + 1 : 4 * level : 2])
             level //= 2
+        # From here on, places are counted through all pieces: flat arrays are read and written faster.
+        flat, ids, after, before, levels = tree.ravel(), ids.ravel(), after.ravel(), before.ravel(), range(width.bit_length() - 1)
 
-        def update(rows: np.ndarray, at: np.ndarray, rank: np.ndarray | np.int32) -> None:
+        def update(trees: np.ndarray, at: np.ndarray, rank: np.ndarray | np.int32) -> None:
             node = at + width
-            tree[rows, node] = rank
-            for _ in range(width.bit_length() - 1):
+            flat[trees + node] = rank
+            for _ in levels:
                 node = node >> 1
-                tree[rows, node] = np.minimum(tree[rows, 2 * node], tree[rows, 2 * node + 1])
-
-        rows = np.flatnonzero(tree[:, 1] != NO_PAIR)
-        while len(rows):
-            best, node = tree[rows, 1], np.ones(len(rows), np.int64)
-            for _ in range(width.bit_length() - 1):
-                node = 2 * node + (tree[rows, 2 * node] != best)
-            at = node - width
-            gone = after[rows, at]
-            follows, precedes = after[rows, gone], before[rows, at]
-            ids[rows, at], ids[rows, gone] = best, -1
-            after[rows, at], before[rows, follows] = follows, at
-            update(rows, gone, NO_PAIR)
-            has = follows < width
-            update(rows, at, np.where(has, self._pair_ranks(best, ids[rows, follows]), NO_PAIR))
+                left = trees + 2 * node
+                flat[trees + node] = np.minimum(flat[left], flat[left + 1])
+
+        trees = np.flatnonzero(tree[:, 1] != NO_PAIR) * 2 * width
+        while len(trees):
+            best, node = flat[trees + 1], np.ones(len(trees), np.int64)
+            for _ in levels:
+                node *= 2
+                node += flat[trees + node] != best
+            at, row = node - width, trees // (2 * width) * (width + 1)
+            gone = after[row + at]
+            follows, precedes = after[row + gone], before[row + at]
+            ids[row + at], ids[row + gone] = best, -1
+            after[row + at], before[row + follows] = follows, at
+            update(trees, gone, NO_PAIR)
+            update(trees, at, np.where(follows < width, self._pair_ranks(best, ids[row + follows]), NO_PAIR))
             has = precedes < width
-            update(rows[has], precedes[has], self._pair_ranks(ids[rows[has], precedes[has]], best[has]))
-            rows = rows[tree[rows, 1] != NO_PAIR]
-        flat = ids[:, :width]
-        counts = np.cumsum((flat >= 0).sum(axis=1))
-        values = flat[flat >= 0].tobytes()
+            update(trees[has], precedes[has], self._pair_ranks(ids[(row + precedes)[has]], best[has]))
+            trees = trees[flat[trees + 1] != NO_PAIR]
+        found = ids.reshape(n, width + 1)[:, :width]
+        counts = np.cumsum((found >= 0).sum(axis=1))
+        values = found[found >= 0].tobytes()
         return [values[4 * a : 4 * b] for a, b in zip([0, *counts[:-1].tolist()], counts.tolist())]
 
     def _merge_long(self, piece: bytes) -> bytes:
@@ -150,33 +149,36 @@ class Codec:
         return np.array([i for i in ids if i >= 0], np.int32).tobytes()
 
     def _learn_pieces(self, pieces: set[str]) -> None:
-        by_width: dict[int, list[str]] = {}
+        by_width: dict[int, tuple[list[str], list[bytes]]] = {}
         for piece in pieces - self.pieces.keys():
-            size = len(piece.encode())
-            if size > LONG_PIECE:
-                self.pieces[piece] = self._merge_long(piece.encode())
+            raw = piece.encode()
+            self.cached += 4 * len(raw) + 150
+            if len(raw) > LONG_PIECE:
+                self.pieces[piece] = self._merge_long(raw)
             else:
-                by_width.setdefault(max(2, 1 << (size - 1).bit_length()), []).append(piece)
-        for width, group in by_width.items():
+                names, group = by_width.setdefault(max(2, 1 << (len(raw) - 1).bit_length()), ([], []))
+                names.append(piece)
+                group.append(raw)
+        for width, (names, group) in by_width.items():
             step = (1 << 19) // width
             for i in range(0, len(group), step):
-                part = group[i : i + step]
-                self.pieces.update(zip(part, self._merge_many([p.encode() for p in part], width)))
+                self.pieces.update(zip(names[i : i + step], self._merge_many(group[i : i + step], width)))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Token ids of each text. Encodings of words are kept for later calls, up to a bound on memory."""
-        rows = [CHUNK.findall(text) for text in texts]
-        if len(self.chunks) > KNOWN or len(self.pieces) > KNOWN:
-            self.chunks.clear()
+        """Token ids of each text. Encodings of pieces are kept for later calls, up to ``CACHED_BYTES``."""
+        rows = [SPLIT.findall(text) for text in texts]
+        if self.cached > CACHED_BYTES:
             self.pieces.clear()
-        new = {chunk: SPLIT.findall(chunk) for chunk in set().union(*rows) - self.chunks.keys()}
-        self._learn_pieces(set(chain.from_iterable(new.values())))
-        for chunk, pieces in new.items():
-            self.chunks[chunk] = b"".join(map(self.pieces.__getitem__, pieces))
-        return [np.frombuffer(b"".join(map(self.chunks.__getitem__, row)), np.int32) for row in rows]
+            self.cached = 0
+        self._learn_pieces(set().union(*rows))
+        return [np.frombuffer(b"".join(map(self.pieces.__getitem__, row)), np.int32) for row in rows]
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """The bytes that the ranges of ``ids`` between consecutive ``ends`` stand for."""
+        # The data of the taken tokens lies joined in one buffer, so only its offsets are new.
+        taken = self.tokens.take(pa.array(ids, pa.int32()))
+        offsets = np.frombuffer(taken.buffers()[1], np.int32)[ends] if len(ids) else np.zeros(len(ends), np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(offsets.astype(np.int32)), taken.buffers()[2]])
 
 
 @cache
@@ -203,7 +205,7 @@ def decode(ids: Column, vocabulary: bytes) -> Column:
 
     @F.arrow_udf("binary")
     def raw(rows: pa.Array) -> pa.Array:
-        codec, values, ends = _codec(vocabulary), rows.values.to_numpy(), rows.offsets.to_pylist()
-        return pa.array([codec.decode(values[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.binary())
+        ends = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(rows), 0).to_numpy(zero_copy_only=False)))
+        return _codec(vocabulary).decode(rows.flatten().to_numpy(), ends)
 
     return raw(ids)

@@ -19,6 +19,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -235,7 +236,7 @@ def decode(ids: Column, model: bytes) -> Column:
 
     @F.arrow_udf("string")
     def text(rows: pa.Array) -> pa.Array:
-        ends = np.append(0, np.cumsum([len(r) if r.is_valid else 0 for r in rows])).astype(np.int64)
+        ends = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(rows), 0).to_numpy(zero_copy_only=False)))
         return pa.array(_codec(model).decode(rows.flatten().to_numpy(), ends), pa.string())
 
     return text(ids)
