@@ -16,8 +16,13 @@ from trendstate.llm.common import WORD, packed, stored, text_of, unpacked
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that a quality rule rejects, those without words included."""
-    return unpacked(quality.judged(packed(docs, "text")).where("kept"), docs.columns)
+    """Drops documents that a quality rule rejects, those without words included.
+
+    The verdicts are written before they filter: a filter on them would compute
+    every measure again for each rule that uses it.
+    """
+    judged = quality.judged(packed(docs, "text")).select("_row", "kept")
+    return unpacked(stored(judged, "verdicts").where("kept"), docs.columns)
 
 
 def without_copied_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,18 +33,26 @@ def without_copied_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near-duplicates: the one with the smallest id."""
-    extra = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """Keeps one document of each group of near-duplicates: the first one in the table.
+
+    Each row has a key of its own, so null and repeated ids do no harm. Texts
+    without words belong to no group and stay; an empty table stays empty.
+    """
+    keyed = stored(packed(docs, F.monotonically_increasing_id().alias("doc_id"), "text"), "keyed")
+    extra = near_duplicates.near_duplicates(keyed).where("not kept").select("doc_id")
+    return unpacked(keyed.join(extra, "doc_id", "left_anti"), docs.columns)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops and repeats documents so that each source contributes its share of words."""
+    """Drops and repeats documents so that each source contributes its share of words.
+
+    Rows without a source are a source too, and a text without words adds nothing to any.
+    """
     return mixing.mixed(docs)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, and whether they decode to its text."""
+    """Each document's token ids, and whether they decode to its text; a null text has none."""
     vocabulary = bpe.read_vocabulary()
     encoded = docs.select("doc_id", "source", "text", bpe.encode(F.col("text"), vocabulary).alias("ids"))
     intact = bpe.decode(F.col("ids"), vocabulary) == F.encode(text_of(), "utf-8")
