@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "trending_responses", "category_responses", "landed_fetches", "ingestion_audit", "sync_ledger",
-    "process_log", "video_state", "category_state",
+    "process_log", "video_state", "category_state", "trending_replica", "category_replica",
 )
 
 

@@ -82,13 +82,13 @@ VIDEO_COLS = _VIDEO_COLS = (
 LATEST_VIDEOS_CTE = _LATEST_VIDEOS = f"""
 latest_videos AS (
   SELECT {_VIDEO_COLS} FROM video_items
-  QUALIFY row_number() OVER (PARTITION BY song_id ORDER BY ingestion_time DESC NULLS FIRST, region, item_pos, ingestion_id, search_etag) = 1
+  QUALIFY row_number() OVER (PARTITION BY song_id ORDER BY ingestion_time DESC NULLS FIRST, region, item_pos, ingestion_id, search_etag NULLS FIRST) = 1
 )"""
 
 _LATEST_BY_REGION = f"""
 latest_by_region AS (
   SELECT {_VIDEO_COLS} FROM video_items
-  QUALIFY row_number() OVER (PARTITION BY song_id, region ORDER BY ingestion_time DESC NULLS FIRST, item_pos, ingestion_id, search_etag) = 1
+  QUALIFY row_number() OVER (PARTITION BY song_id, region ORDER BY ingestion_time DESC NULLS FIRST, item_pos, ingestion_id, search_etag NULLS FIRST) = 1
 )"""
 
 _SNAPSHOTS = """
@@ -134,7 +134,7 @@ CATEGORY_COLS = _CATEGORY_COLS = (
 LATEST_CATEGORIES_CTE = _LATEST_CATEGORIES = f"""
 latest_categories AS (
   SELECT {_CATEGORY_COLS} FROM category_items
-  QUALIFY row_number() OVER (PARTITION BY category_id ORDER BY ingestion_time DESC NULLS FIRST, region, item_pos, ingestion_id, search_etag) = 1
+  QUALIFY row_number() OVER (PARTITION BY category_id ORDER BY ingestion_time DESC NULLS FIRST, region, item_pos, ingestion_id, search_etag NULLS FIRST) = 1
 )"""
 
 VIDEO_ITEMS = f"WITH {_TRENDING_ITEMS} SELECT * FROM video_items"
@@ -547,7 +547,7 @@ last_rows AS (
   SELECT {_VIDEO_COLS} FROM ranked
   QUALIFY row_number() OVER (
     PARTITION BY song_id, CASE WHEN song_id IS NULL THEN ingestion_id END
-    ORDER BY run_ts DESC, ingestion_id DESC, ingestion_time DESC NULLS FIRST, region, item_pos, ingestion_id, search_etag) = 1
+    ORDER BY run_ts DESC, ingestion_id DESC, ingestion_time DESC NULLS FIRST, region, item_pos, ingestion_id, search_etag NULLS FIRST) = 1
 )
 SELECT {_VIDEO_COLS} FROM video_state t
 WHERE t.song_id IS NULL OR NOT EXISTS (SELECT 1 FROM last_rows s WHERE s.song_id = t.song_id)
@@ -597,7 +597,54 @@ GROUP BY ingestion_id"""
 )
 
 # Query name -> statement, for the queries whose result SQL can state exactly.
+_SYNC_MARKS = "marks AS (SELECT table_name, max(current_sync_time) AS mark FROM sync_ledger WHERE status = 'SUCCESS' GROUP BY table_name)"
+
+
+def _replica_repair(table: str, replica: str, count: str) -> str:
+    """Distinct text rows whose copies in the replica are too few or too many."""
+    seconds = "strftime({0}, '%Y-%m-%d %H:%M:%S') AS {0}".format
+    mark = f"(SELECT max(mark) FROM marks WHERE table_name = '{table}')"
+    return f"""
+  SELECT '{table}' AS table_name, ingestion_id, region, created_at,
+    CASE WHEN held < due THEN 'append' ELSE 'remove' END AS action,
+    (CASE WHEN held < due THEN due - held ELSE held - present END)::BIGINT AS copies
+  FROM (
+    SELECT ingestion_id, region, created_at, sum(due) AS due, sum(present) AS present, sum(held) AS held FROM (
+      SELECT ingestion_id, region, {seconds("ingestion_timestamp")}, raw_json, {count}::VARCHAR AS video_count, source,
+        {seconds("created_at")}, (coalesce(b.created_at <= {mark}, b.created_at IS NULL AND {mark} IS NOT NULL))::INT AS due, 1 AS present, 0 AS held
+      FROM {table} b
+      UNION ALL
+      SELECT ingestion_id, region, ingestion_timestamp, raw_json, {count}::VARCHAR, source, created_at, 0, 0, 1 FROM {replica}
+    ) GROUP BY ingestion_id, region, ingestion_timestamp, raw_json, video_count, source, created_at
+  ) WHERE held < due OR held > present"""
+
+
+REPLICA_REPAIR = f"""WITH {_SYNC_MARKS}
+{_replica_repair("trending_responses", "trending_replica", "video_count")}
+UNION ALL {_replica_repair("category_responses", "category_replica", "NULL")}"""
+
+GOLD_VIDEO_DAYS = f"""WITH {_TRENDING_ITEMS}, {_LATEST_VIDEOS}, {_CATEGORY_ITEMS}, {_LATEST_CATEGORIES},
+facts AS (
+  SELECT region, ingestion_time::DATE AS day, song_id, count(DISTINCT ingestion_time) AS runs,
+    (min(item_pos) + 1)::INTEGER AS best_position, max(song_view_count) AS end_views
+  FROM video_items WHERE song_id IS NOT NULL AND ingestion_time IS NOT NULL GROUP BY ALL
+)
+SELECT f.*, (end_views - lag(end_views) OVER (PARTITION BY f.region, f.song_id ORDER BY day))::BIGINT AS gained_views,
+  coalesce(c.category_title, 'unknown') AS category_title
+FROM facts f LEFT JOIN latest_videos v ON v.song_id = f.song_id
+LEFT JOIN latest_categories c ON c.category_id = TRY_CAST(v.category_id AS BIGINT)"""
+
+OPENED_SOURCE_SYNC = f"WITH {_SYNC_MARKS} " + " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, ingestion_id, strftime(created_at, '%Y-%m-%d %H:%M:%S') AS created_at,
+  rank() OVER (ORDER BY t.created_at NULLS LAST) AS commit_order
+FROM {table} t, (SELECT max(mark) AS mark FROM marks WHERE table_name = '{table}') WHERE mark IS NULL OR t.created_at > mark"""
+    for table in ("trending_responses", "category_responses", "ingestion_audit")
+)
+
 BY_QUERY = {
+    "replica_repair": REPLICA_REPAIR,
+    "gold_video_days": GOLD_VIDEO_DAYS,
+    "opened_source_sync": OPENED_SOURCE_SYNC,
     "video_items": VIDEO_ITEMS,
     "category_items": CATEGORY_ITEMS,
     "latest_videos": LATEST_VIDEOS,

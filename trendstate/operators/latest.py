@@ -20,7 +20,7 @@ def latest_order() -> tuple[Column, ...]:
     """Newest ``ingestion_time`` first (NULL first), then smaller region, then smaller position.
 
     Copies of a response loaded under another run id can still tie; the
-    smaller ``ingestion_id`` and then envelope etag settle those, so the pick
+    smaller ``ingestion_id`` and then envelope etag (NULL first) settle those, so the pick
     never depends on how the rows were partitioned.
     """
     return (
@@ -28,7 +28,7 @@ def latest_order() -> tuple[Column, ...]:
         F.col("region").asc_nulls_last(),
         F.col("item_pos").asc_nulls_last(),
         F.col("ingestion_id").asc_nulls_last(),
-        F.col("search_etag").asc_nulls_last(),
+        F.col("search_etag").asc_nulls_first(),
     )
 
 

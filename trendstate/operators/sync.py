@@ -39,8 +39,8 @@ def extract(source: DataFrame, last_sync_time: dt.datetime | None, cutoff: dt.da
 
 
 def ordered(rows: DataFrame) -> DataFrame:
-    """Rows in commit order, for callers that ask for it."""
-    return rows.orderBy(F.col("created_at").asc_nulls_first())
+    """Rows in commit order, undated ones last, for callers that ask for it."""
+    return rows.orderBy(F.col("created_at").asc_nulls_last())
 
 
 def as_text(c: str, dtype: T.DataType) -> Column:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from trendstate import schemas
 from trendstate.functions import text as Tx
-from trendstate.operators import changes, flatten, ingest, latest, ledgers, quality, replay, sync, trends, upsert
+from trendstate.operators import changes, flatten, ingest, latest, ledgers, quality, ranking, replay, sync, trends, upsert
+from trendstate.plans import gold, repair
 from trendstate.plans import ingest as ingest_job
 from trendstate.plans import sync as sync_job
 from trendstate.session import materialize, new_run_dir
@@ -591,3 +592,40 @@ def replica_reconciliation(spark: SparkSession, root: str) -> DataFrame:
         changes.reconciliation(bronze, read_table(spark, root, replica), name, marks.get(name)) for name, (bronze, replica) in pairs.items()
     ]
     return first.unionByName(second)
+
+
+def replica_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Rows appended to and removed from each stored replica to bring it in line with bronze."""
+    marks = ledgers.marks_by_table(_ledger(spark, root), _tables(spark))
+    out = Warehouse(new_run_dir(spark, "repair"))
+    tables = {schemas.TRENDING_TABLE: (_trending(spark, root), "trending_replica"), schemas.CATEGORY_TABLE: (_categories(spark, root), "category_replica")}
+    first, second = [
+        repair.repair_replica(spark, bronze, table_path(root, replica), out.replica(name), marks.get(name)).report.select(F.lit(name).alias("table_name"), "*")
+        for name, (bronze, replica) in tables.items()
+    ]
+    return first.unionByName(second)
+
+
+def gold_video_days(spark: SparkSession, root: str) -> DataFrame:
+    """Each video's standing per region and day, the views it gained, and its category."""
+    return gold.build(spark, Warehouse(new_run_dir(spark, "gold")), _trending(spark, root), _categories(spark, root))
+
+
+OPENED_TABLES = "trending_responses,category_responses,ingestion_audit"
+
+
+def opened_source_sync(spark: SparkSession, root: str, now: dt.datetime = REPORT_NOW) -> DataFrame:
+    """Replicates opened tables in commit order and tells each copied row's place in it."""
+    opened = {name: read_table(spark, root, name) for name in Tx.name_list(OPENED_TABLES)}
+    marks = ledgers.marks_by_table(_ledger(spark, root), _tables(spark, OPENED_TABLES))
+    warehouse = Warehouse(new_run_dir(spark, "opened-sync"))
+    sync_job.run_sync(spark, opened, warehouse, _ledger(spark, root), OPENED_TABLES, now, in_order=True)
+    out = None
+    for name, source in opened.items():
+        rows = sync.extract(source, marks.get(name)).select("ingestion_id", "created_at")
+        before = ranking.rows_before(rows, "created_at").withColumnRenamed("created_at", "at")
+        placed = rows.join(before, F.col("created_at").eqNullSafe(F.col("at")))
+        text = sync.as_text("created_at", rows.schema["created_at"].dataType).alias("created_at")
+        one = placed.select(F.lit(name).alias("table_name"), "ingestion_id", text, (F.col("before") + 1).alias("commit_order"))
+        out = one if out is None else out.unionByName(one)
+    return out
