@@ -9,9 +9,12 @@ of the samples per bit; the XOR of two sketches has few ones when the sets are
 alike. Candidates whose sketches are close are compared on their full sets.
 
 Members of a bucket are compared with its smallest id first. That joins most of
-a large group of near copies. Only members that are then still in different
-components are compared with each other, by their sketches and in blocks, each
-pair in the first band that both share.
+a large group of near copies. Members that are then still in different
+components are compared in rounds, by their sketches and in blocks. In each
+round a component proposes only its closest pairs with others. Confirmed ones
+join components, refused ones are not proposed again, and the rounds end when
+no close pair is left between components. So the pairs grow with the members
+of a group and not with their square.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendstate.llm.common import stored, text_of
@@ -125,15 +128,20 @@ def most_differing(samples: np.ndarray, sizes: np.ndarray, percent: int) -> np.n
 
 
 def _rows_of(structs: pa.Array) -> dict[str, np.ndarray]:
-    """The fields of ``structs`` as arrays with one row for each struct."""
-    columns = {field.name: column for field, column in zip(structs.type, structs.flatten())}
+    """The fields of ``structs`` as arrays with one row for each struct, without lists of varying length."""
+    columns = {field.name: column for field, column in zip(structs.type, structs.flatten()) if field.name != "refused"}
     return {n: c.flatten().to_numpy().reshape(len(c), -1) if pa.types.is_list(c.type) else c.to_numpy() for n, c in columns.items()}
 
 
+def _differing(x: dict[str, np.ndarray], y: dict[str, np.ndarray]) -> np.ndarray:
+    """Bits in which the sketches of rows of ``x`` and ``y`` differ."""
+    ones = np.bitwise_count((x["sketch"] ^ y["sketch"]).view(np.uint64))  # signed numbers would count the bits of their absolute value
+    return ones.sum(axis=-1, dtype=np.int64)
+
+
 def _close(x: dict[str, np.ndarray], y: dict[str, np.ndarray], percent: int) -> np.ndarray:
     """Whether sketches may belong to linked sets, for rows of ``x`` and ``y`` that numpy broadcasts against each other."""
-    ones = np.bitwise_count((x["sketch"] ^ y["sketch"]).view(np.uint64))  # signed numbers would count the bits of their absolute value
-    differing = ones.sum(axis=-1, dtype=np.int64)
+    differing = _differing(x, y)
     samples, sizes = x["samples"] + y["samples"], x["size"] + y["size"]
     likeness = estimated_similarity(differing, samples, sizes, percent)
     return (likeness >= percent / 100 - MARGIN) | (differing <= most_differing(samples, sizes, percent))
@@ -147,36 +155,49 @@ def _close_spokes(percent: int) -> Callable[[Column, Column], Column]:
     return close
 
 
-def _pairs_apart(members: DataFrame, percent: int) -> DataFrame:
+def _closest_pairs(members: DataFrame, percent: int, most: int) -> DataFrame:
     """Pairs (``a``, ``b``) of members of one bucket that are in different components and have close sketches.
 
-    A bucket is dealt into blocks of about ``BLOCK`` members, and each pair of blocks is one row.
+    Of the pairs of each component, only the ``most`` closest that ``refused`` does not name are
+    returned. A bucket is dealt into blocks of about ``BLOCK`` members, and each pair of blocks is one row.
     """
+    columns = ["component", "differing", "a", "b"]
 
-    @F.arrow_udf("array<struct<a:bigint,b:bigint>>")
+    @F.arrow_udf("array<struct<component:bigint,differing:bigint,a:bigint,b:bigint>>")
     def compare(xs: pa.Array, ys: pa.Array, bands: pa.Array, same: pa.Array) -> pa.Array:
         out = []
         for i, (band, one_block) in enumerate(zip(bands.to_pylist(), same.to_pylist())):
+            refused = xs.slice(i, 1).flatten().field("refused").to_pylist()
             x, y = (_rows_of(side.slice(i, 1).flatten()) for side in (xs, ys))
-            found = []
+            found = [np.empty((4, 0), np.int64)]
             for at in range(len(x["doc_id"])):
                 others = np.flatnonzero(y["component"] != x["component"][at])
                 others = others[others > at] if one_block else others
+                if refused[at]:
+                    others = others[~np.isin(y["doc_id"][others], refused[at])]
                 mine = {n: c[at] for n, c in x.items()}
                 others = others[_close(mine, {n: c[others] for n, c in y.items()}, percent)]
-                first_shared = (y["bands"][others] == mine["bands"]).argmax(axis=1)
-                found += [{"a": mine["doc_id"], "b": other} for other in y["doc_id"][others[first_shared == band]]]
-            out.append(found)
-        return pa.array(out, pa.list_(pa.struct({"a": pa.int64(), "b": pa.int64()})))
+                others = others[(y["bands"][others] == mine["bands"]).argmax(axis=1) == band]
+                differing = _differing(mine, {"sketch": y["sketch"][others]})
+                ids = np.full(len(others), mine["doc_id"]), y["doc_id"][others]
+                found += [np.stack([np.full(len(others), mine["component"]), differing, *ids]), np.stack([y["component"][others], differing, *ids])]
+            pairs = np.concatenate(found, axis=1)
+            pairs = pairs[:, np.lexsort(pairs[::-1])]
+            first = np.searchsorted(pairs[0], pairs[0])
+            out.append([dict(zip(columns, p)) for p in pairs[:, np.arange(len(first)) - first < most].T.tolist()])
+        return pa.array(out, pa.list_(pa.struct({c: pa.int64() for c in columns})))
 
     sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     dealt = members.join(sizes, "bucket").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
     member = F.struct("doc_id", "component", "size", "samples", "bands", "sketch")
-    blocks = stored(dealt.groupBy("bucket", "band", "block").agg(F.collect_list(member).alias("members")), "blocks")
+    held = F.struct("doc_id", "component", "size", "samples", "bands", "sketch", "refused")
+    grouped = dealt.groupBy("bucket", "band", "block").agg(F.collect_list(held).alias("asking"), F.collect_list(member).alias("members"))
+    blocks = stored(grouped, "blocks")
     x, y = blocks.alias("x"), blocks.alias("y")
     both = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.block") <= F.col("y.block")))
-    found = compare(F.col("x.members"), F.col("y.members"), F.col("x.band"), F.col("x.block") == F.col("y.block"))
-    return both.select(F.explode(found).alias("pair")).select("pair.a", "pair.b")
+    found = compare(F.col("x.asking"), F.col("y.members"), F.col("x.band"), F.col("x.block") == F.col("y.block"))
+    ranked = both.select(F.inline(found)).withColumn("rank", F.row_number().over(Window.partitionBy("component").orderBy("differing", "a", "b")))
+    return ranked.where(F.col("rank") <= most).select("a", "b").distinct()
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -223,12 +244,22 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     close = spokes.join(of("a"), "a").join(of("b"), "b").where(_close_spokes(percent)("sketch_a", "sketch_b"))
     links = _linked(stored(close.select("a", "b"), "candidates"), texts, percent)
 
-    found = components(links)
-    labelled = shared.join(found, F.col("doc_id") == F.col("node"), "left").select("bucket", "band", "doc_id", "a", F.coalesce("component", "doc_id").alias("component"))
-    split = labelled.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("bucket")
-    open_buckets = labelled.join(split, "bucket", "left_semi").where("doc_id > a").drop("a")
-    rest = stored(_pairs_apart(open_buckets.join(sketches, "doc_id"), percent), "candidates")
-    found = components(found.toDF("a", "b").union(_linked(rest, texts, percent)))
+    found, refused, most = components(links), stored(links.limit(0), "refused"), 1
+    while True:
+        labelled = shared.join(found, F.col("doc_id") == F.col("node"), "left").select("bucket", "band", "doc_id", "a", F.coalesce("component", "doc_id").alias("component"))
+        split = labelled.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("bucket")
+        # The smallest id of a bucket was compared with all others above.
+        open_buckets = labelled.join(split, "bucket", "left_semi").where("doc_id > a").drop("a")
+        not_again = refused.union(refused.select("b", "a")).groupBy("a").agg(F.collect_list("b").alias("refused"))
+        members = open_buckets.join(sketches, "doc_id").join(not_again.withColumnRenamed("a", "doc_id"), "doc_id", "left")
+        proposed = stored(_closest_pairs(members, percent, most), "candidates")
+        if proposed.isEmpty():
+            break
+        confirmed = _linked(proposed, texts, percent)
+        refused = stored(refused.union(proposed.join(confirmed, ["a", "b"], "left_anti")), "refused")
+        found = components(found.toDF("a", "b").union(confirmed))
+        # Components that stay apart have ever more pairs compared at a time, so the rounds stay few.
+        most *= 8
 
     grouped = classes.join(found, F.col("first") == F.col("node"), "left").select("high", "low", F.coalesce("component", "first").alias("component_id"))
     out = signed.select("doc_id", "size", "high", "low").join(grouped, ["high", "low"], "left")
