@@ -164,9 +164,9 @@ def _closest_pairs(members: DataFrame, percent: int, most: int) -> DataFrame:
     columns = ["component", "differing", "a", "b"]
 
     @F.arrow_udf("array<struct<component:bigint,differing:bigint,a:bigint,b:bigint>>")
-    def compare(xs: pa.Array, ys: pa.Array, bands: pa.Array, same: pa.Array) -> pa.Array:
+    def compare(xs: pa.Array, ys: pa.Array, same: pa.Array) -> pa.Array:
         out = []
-        for i, (band, one_block) in enumerate(zip(bands.to_pylist(), same.to_pylist())):
+        for i, one_block in enumerate(same.to_pylist()):
             refused = xs.slice(i, 1).flatten().field("refused").to_pylist()
             x, y = (_rows_of(side.slice(i, 1).flatten()) for side in (xs, ys))
             found = [np.empty((4, 0), np.int64)]
@@ -177,7 +177,6 @@ def _closest_pairs(members: DataFrame, percent: int, most: int) -> DataFrame:
                     others = others[~np.isin(y["doc_id"][others], refused[at])]
                 mine = {n: c[at] for n, c in x.items()}
                 others = others[_close(mine, {n: c[others] for n, c in y.items()}, percent)]
-                others = others[(y["bands"][others] == mine["bands"]).argmax(axis=1) == band]
                 differing = _differing(mine, {"sketch": y["sketch"][others]})
                 ids = np.full(len(others), mine["doc_id"]), y["doc_id"][others]
                 found += [np.stack([np.full(len(others), mine["component"]), differing, *ids]), np.stack([y["component"][others], differing, *ids])]
@@ -189,14 +188,13 @@ def _closest_pairs(members: DataFrame, percent: int, most: int) -> DataFrame:
 
     sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     dealt = members.join(sizes, "bucket").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
-    member = F.struct("doc_id", "component", "size", "samples", "bands", "sketch")
-    held = F.struct("doc_id", "component", "size", "samples", "bands", "sketch", "refused")
-    grouped = dealt.groupBy("bucket", "band", "block").agg(F.collect_list(held).alias("asking"), F.collect_list(member).alias("members"))
-    blocks = stored(grouped, "blocks")
+    member = F.struct("doc_id", "component", "size", "samples", "sketch", "refused")
+    blocks = stored(dealt.groupBy("bucket", "block").agg(F.collect_list(member).alias("members")), "blocks")
     x, y = blocks.alias("x"), blocks.alias("y")
     both = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.block") <= F.col("y.block")))
-    found = compare(F.col("x.asking"), F.col("y.members"), F.col("x.band"), F.col("x.block") == F.col("y.block"))
-    ranked = both.select(F.inline(found)).withColumn("rank", F.row_number().over(Window.partitionBy("component").orderBy("differing", "a", "b")))
+    found = compare(F.col("x.members"), F.col("y.members"), F.col("x.block") == F.col("y.block"))
+    # Members may share several buckets, and so give a pair more than once.
+    ranked = both.select(F.inline(found)).distinct().withColumn("rank", F.row_number().over(Window.partitionBy("component").orderBy("differing", "a", "b")))
     return ranked.where(F.col("rank") <= most).select("a", "b").distinct()
 
 
@@ -232,21 +230,21 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     worded = signed.where("size > 0 and doc_id is not null")
     classes = stored(worded.groupBy("high", "low").agg(F.min("doc_id").alias("first")), "classes")
     own = worded.join(classes.select(F.col("first").alias("doc_id"), "high", "low"), ["doc_id", "high", "low"], "left_semi")
-    banded = own.select("doc_id", F.posexplode("bands").alias("band", "value")).select("doc_id", "band", F.xxhash64("band", "value").alias("bucket"))
+    banded = own.select("doc_id", F.posexplode("bands").alias("band", "value")).select("doc_id", F.xxhash64("band", "value").alias("bucket"))
     hubs = banded.groupBy("bucket").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("last > a").drop("last")
     shared = stored(banded.join(hubs, "bucket"), "buckets")
 
     candidates = shared.select("doc_id").distinct()
-    sketches = stored(own.join(candidates, "doc_id", "left_semi").select("doc_id", "size", "samples", "bands", "sketch"), "sketches")
+    sketches = stored(own.join(candidates, "doc_id", "left_semi").select("doc_id", "size", "samples", "sketch"), "sketches")
     texts = stored(narrow.join(candidates, "doc_id", "left_semi"), "candidate-texts")
     spokes = shared.where("doc_id > a").select("a", F.col("doc_id").alias("b")).distinct()
     of = lambda side: sketches.select(F.col("doc_id").alias(side), F.struct("size", "samples", "sketch").alias(f"sketch_{side}"))
     close = spokes.join(of("a"), "a").join(of("b"), "b").where(_close_spokes(percent)("sketch_a", "sketch_b"))
     links = _linked(stored(close.select("a", "b"), "candidates"), texts, percent)
 
-    found, refused, most = components(links), stored(links.limit(0), "refused"), 1
+    found, refused, most = components(links), stored(links.limit(0), "refused"), 4
     while True:
-        labelled = shared.join(found, F.col("doc_id") == F.col("node"), "left").select("bucket", "band", "doc_id", "a", F.coalesce("component", "doc_id").alias("component"))
+        labelled = shared.join(found, F.col("doc_id") == F.col("node"), "left").select("bucket", "doc_id", "a", F.coalesce("component", "doc_id").alias("component"))
         split = labelled.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("bucket")
         # The smallest id of a bucket was compared with all others above.
         open_buckets = labelled.join(split, "bucket", "left_semi").where("doc_id > a").drop("a")
@@ -259,7 +257,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         refused = stored(refused.union(proposed.join(confirmed, ["a", "b"], "left_anti")), "refused")
         found = components(found.toDF("a", "b").union(confirmed))
         # Components that stay apart have ever more pairs compared at a time, so the rounds stay few.
-        most *= 8
+        most *= 32
 
     grouped = classes.join(found, F.col("first") == F.col("node"), "left").select("high", "low", F.coalesce("component", "first").alias("component_id"))
     out = signed.select("doc_id", "size", "high", "low").join(grouped, ["high", "low"], "left")
