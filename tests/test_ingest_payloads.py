@@ -9,6 +9,7 @@ import duckdb
 import pytest
 
 from trendstate import queries, schemas
+from trendstate.operators import ingest
 
 
 def expected(root: str) -> dict[tuple, dict]:
@@ -80,3 +81,12 @@ def test_scheduled_merge_reaches_the_batch_merge_state(spark, data_dir):
     got = queries.silver_videos_continuous(spark, path).collect()
     want = queries.merge_videos(spark, path).collect()
     assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_judging_bodies_leaves_the_session_as_it_was(spark):
+    # Made-up bodies, one with a repeated key.
+    key = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(key)
+    rows = [(None, "trending", "US", "success", body, None) for body in ('{"a": 1, "a": 2}', '{"a": 1} x')]
+    judged = ingest.classify(spark.createDataFrame(rows, schemas.LANDED))
+    assert spark.conf.get(key) == before and [r.ok for r in judged.collect()] == [True, False]

@@ -1,4 +1,4 @@
-"""Repairing replicas, refreshing gold facts, consuming by row identity and copying in commit order.
+"""Repairing replicas, storing parsed payloads, refreshing gold facts, consuming by row identity and copying in commit order.
 
 All rows are made up for the tests.
 """
@@ -6,6 +6,7 @@ All rows are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 
 import pytest
@@ -13,9 +14,10 @@ from pyspark.sql import functions as F
 
 from tests.builders import T0, response, trending, video
 from trendstate import schemas
-from trendstate.operators import latest, ranking, sync
-from trendstate.plans import consumed, gold, repair
+from trendstate.operators import flatten, latest, ranking, sync
+from trendstate.plans import consumed, gold, parsed, repair
 from trendstate.plans import sync as sync_job
+from trendstate.sources.tables import read_table
 from trendstate.sources.warehouse import Warehouse
 
 DAY = dt.timedelta(days=1)
@@ -118,3 +120,29 @@ def test_opened_sources_are_copied_in_commit_order(spark, scratch_dir):
     files = sorted(f for f in os.listdir(house.replica("opened")) if f.endswith(".parquet"))
     copied = [r.created_at for f in files for r in spark.read.parquet(os.path.join(house.replica("opened"), f)).collect()]
     assert len(copied) == len(times) and copied == sorted(copied, key=lambda t: (t is None, t or ""))
+
+
+def test_parsed_payloads_give_the_same_rows_without_parsing(spark, data_dir, scratch_dir):
+    root, store = os.path.join(data_dir, "odd"), os.path.join(scratch_dir, "parsed")
+    setting = spark.conf.get("spark.sql.variant.allowDuplicateKeys")
+    tables = [read_table(spark, root, name, feed.bronze_schema) for name, feed in ((schemas.TRENDING_TABLE, schemas.VIDEOS), (schemas.CATEGORY_TABLE, schemas.CATEGORIES))]
+    parsed.append_parsed(spark, store, *tables)
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == setting
+    for table, feed in zip(tables, (schemas.VIDEOS, schemas.CATEGORIES)):
+        items = flatten.typed_items(parsed.read_parsed(spark, store, feed), feed)
+        want = flatten.typed_items(table, feed)
+        assert sorted(map(repr, items.collect())) == sorted(map(repr, want.collect()))
+        assert "parse_json" not in items._jdf.queryExecution().toString().lower()
+    got = sorted(json.dumps(json.loads(r.raw_json), sort_keys=True) for r in parsed.as_text(spark, store).where("feed = 'trending'").collect())
+    assert got == sorted(json.dumps(json.loads(r.raw_json), sort_keys=True) for r in tables[0].collect())
+
+
+def test_an_invalid_payload_leaves_the_parsed_store_as_it_was(spark, scratch_dir):
+    store = os.path.join(scratch_dir, "parsed")
+    good = trending(spark, [("US", T0, response([video("a")]))])
+    none = spark.createDataFrame([], schemas.BRONZE_CATEGORIES)
+    parsed.append_parsed(spark, store, good.withColumn("raw_json", F.lit('{"a": 1, "a": 2}')), none)
+    for bad in ('{"a": 1', '{"a": 1} x', ""):
+        with pytest.raises(Exception, match="not valid JSON"):
+            parsed.append_parsed(spark, store, good.unionByName(good.withColumn("raw_json", F.lit(bad))), none)
+    assert [r.raw_json for r in parsed.as_text(spark, store).collect()] in (['{"a":1}'], ['{"a":2}'])

@@ -8,7 +8,10 @@ NULL in both.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A JSON integer renders as optional minus and digits; text counters must be digits.
@@ -20,6 +23,30 @@ def parse(text: Column | str, strict: bool = True) -> Column:
     return F.parse_json(text) if strict else F.try_parse_json(text)
 
 
+def document(text: str) -> Column:
+    """The Variant of a text that is one JSON value, else NULL.
+
+    The parser stops after the first value, so text behind it would pass. Such
+    a text cannot also be the only field of an object and the only element of
+    an array.
+    """
+    as_field = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    as_element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(as_element.isNotNull(), F.try_variant_get(as_field, "$.v", "variant"))
+
+
+@contextmanager
+def repeated_keys_allowed(spark: SparkSession) -> Iterator[None]:
+    """JSON objects may repeat a key in frames that run inside; afterwards the session is as before."""
+    key = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def text(v: Column | str, path: str) -> Column:
     """A scalar as text; objects and arrays as compact JSON with sorted keys."""
     return F.variant_get(v, path, "string")

@@ -1,6 +1,6 @@
 """Flatten responses into one typed row per listed item.
 
-Each bronze row is parsed once into a Variant; the response envelope
+Each bronze row is parsed once into a Variant, unless it is stored as one; the response envelope
 (``etag``, ``kind``, ``_pipeline_metadata.ingestion_timestamp``) and every
 element of ``items`` with its position are read from it. A response with no
 or missing items gives no rows; repeated bronze rows give repeated rows.
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trendstate import schemas
 from trendstate.functions import json as J
@@ -19,7 +20,8 @@ ENVELOPE = ("search_etag", "response_type", "ingestion_time")
 
 def explode_items(bronze: DataFrame, keep: tuple[str, ...] = ("ingestion_id", "region")) -> DataFrame:
     """``keep`` columns, the envelope, ``item_pos`` and the item as Variant."""
-    docs = bronze.select(*keep, "raw_json").select(*keep, J.parse("raw_json").alias("_doc"))
+    parsed = isinstance(bronze.schema["raw_json"].dataType, T.VariantType)
+    docs = bronze.select(*keep, "raw_json").select(*keep, (F.col("raw_json") if parsed else J.parse("raw_json")).alias("_doc"))
     exploded = docs.select(
         *keep,
         J.text("_doc", "$.etag").alias("search_etag"),

@@ -21,24 +21,19 @@ METADATA_KEY = "_pipeline_metadata"
 
 
 def classify(landed: DataFrame) -> DataFrame:
-    """Adds ``_doc`` (the parsed body or NULL) and ``ok`` (successful outcome).
-
-    The parser stops after the first value, so text behind it would pass. Such
-    a body cannot also be the only field of an object and the only element of
-    an array. Of repeated keys the last one counts.
-    """
-    landed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    as_field = F.try_parse_json(F.concat(F.lit('{"v":'), "raw_json", F.lit("}")))
-    as_element = F.try_parse_json(F.concat(F.lit("["), "raw_json", F.lit("]")))
-    doc = F.when(as_element.isNotNull(), F.try_variant_get(as_field, "$.v", "variant"))
-    return landed.withColumn("_doc", doc).withColumn(
-        "ok", F.coalesce((F.col("status") == "success") & J.is_object(F.col("_doc")), F.lit(False))
-    )
+    """Adds ``_doc`` (the parsed body or NULL) and ``ok`` (successful outcome). Of repeated keys the last one counts."""
+    with J.repeated_keys_allowed(landed.sparkSession):
+        return landed.withColumn("_doc", J.document("raw_json")).withColumn(
+            "ok", F.coalesce((F.col("status") == "success") & J.is_object(F.col("_doc")), F.lit(False))
+        )
 
 
 def payload_problems(landed: DataFrame) -> DataFrame:
-    """Successful outcomes whose body is missing or not a JSON object, with the body as landed."""
-    c = classify(landed)
+    """Successful outcomes whose body is missing or not a JSON object, with the body as landed.
+
+    ``landed`` may have been classified before.
+    """
+    c = landed if "ok" in landed.columns else classify(landed)
     bad = c.where((F.col("status") == "success") & ~F.col("ok"))
     return bad.select(
         "run_ts",

@@ -19,6 +19,7 @@ from trendstate import schemas
 from trendstate.functions import text as Tx
 from trendstate.functions import time as Tm
 from trendstate.operators import ingest
+from trendstate.session import materialize
 from trendstate.sources.warehouse import BRONZE_PARTITIONS, Warehouse, ensure_table, read_or_empty, union_all
 
 AUDIT = "ingestion_audit"
@@ -83,12 +84,13 @@ def run_ingest(
     load_ts = load_ts or Tm.now_utc()
     load_id = load_id or f"{load_ts:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     landed = landed.select(*schemas.LANDED.fieldNames())
-    classified = ingest.classify(landed)
+    # Each body is parsed here once, for the quarantine, both feeds and the audit.
+    classified = materialize(ingest.classify(landed))
     stamped = ingest.stamp(classified, source)
     created = Tm.ntz(load_ts)
 
     ensure_tables(spark, warehouse)
-    quarantine(landed, warehouse.path(QUARANTINE), load_id)
+    quarantine(classified, warehouse.path(QUARANTINE), load_id)
     for feed in (schemas.VIDEOS, schemas.CATEGORIES):
         rows = ingest.bronze_rows(stamped, feed, source, created)
         append_bronze(rows, warehouse.bronze(feed), load_id)

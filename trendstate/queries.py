@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from trendstate import schemas
 from trendstate.functions import text as Tx
 from trendstate.operators import changes, flatten, ingest, latest, ledgers, quality, ranking, replay, sync, trends, upsert
-from trendstate.plans import gold, repair
+from trendstate.plans import gold, parsed, repair
 from trendstate.plans import ingest as ingest_job
 from trendstate.plans import sync as sync_job
 from trendstate.session import materialize, new_run_dir
@@ -629,3 +629,10 @@ def opened_source_sync(spark: SparkSession, root: str, now: dt.datetime = REPORT
         one = placed.select(F.lit(name).alias("table_name"), "ingestion_id", text, (F.col("before") + 1).alias("commit_order"))
         out = one if out is None else out.unionByName(one)
     return out
+
+
+def bronze_variant_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Both bronze tables stored with parsed payloads, read back as text."""
+    store = Warehouse(new_run_dir(spark, "parsed")).path("bronze_parsed")
+    parsed.append_parsed(spark, store, _trending(spark, root), _categories(spark, root))
+    return parsed.as_text(spark, store)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendstate import schemas
+from trendstate.functions import json as J
 from trendstate.functions import time as Tm
 from trendstate.operators import ingest
 from trendstate.plans.ingest import QUARANTINE, bronze_frame, quarantined
@@ -43,11 +44,13 @@ def run_landed_stream(
     landed = read_stream(spark, landed_path, schemas.LANDED, max_files=max_files)
     stamped = ingest.stamp(ingest.classify(landed), source)
     queries = []
-    for feed in (schemas.VIDEOS, schemas.CATEGORIES):
-        rows = bronze_frame(ingest.bronze_rows(stamped, feed, source, Tm.utc_now_column()))
-        queries.append(_start(rows, warehouse.streamed(feed), warehouse.checkpoint(f"landed_{feed.name}"), ["ingest_date"], trigger))
-    bad = quarantined(landed).withColumn("load_date", F.to_date("run_ts"))
-    queries.append(_start(bad, warehouse.path(f"streamed_{QUARANTINE}"), warehouse.checkpoint("landed_quarantine"), ["load_date"], trigger))
+    # A stream plans its batches with the settings of its start.
+    with J.repeated_keys_allowed(spark):
+        for feed in (schemas.VIDEOS, schemas.CATEGORIES):
+            rows = bronze_frame(ingest.bronze_rows(stamped, feed, source, Tm.utc_now_column()))
+            queries.append(_start(rows, warehouse.streamed(feed), warehouse.checkpoint(f"landed_{feed.name}"), ["ingest_date"], trigger))
+        bad = quarantined(landed).withColumn("load_date", F.to_date("run_ts"))
+        queries.append(_start(bad, warehouse.path(f"streamed_{QUARANTINE}"), warehouse.checkpoint("landed_quarantine"), ["load_date"], trigger))
     for q in queries:
         q.awaitTermination()
 
