@@ -648,6 +648,7 @@ BY_QUERY = {
     "video_items": VIDEO_ITEMS,
     "category_items": CATEGORY_ITEMS,
     "latest_videos": LATEST_VIDEOS,
+    "changed_videos_stream": LATEST_VIDEOS,
     "latest_videos_by_region": LATEST_VIDEOS_BY_REGION,
     "latest_categories": LATEST_CATEGORIES,
     "merge_videos": MERGE_VIDEOS,

@@ -35,6 +35,20 @@ def document(text: str) -> Column:
     return F.when(as_element.isNotNull(), F.try_variant_get(as_field, "$.v", "variant"))
 
 
+def valid_document(text: str, *about: str) -> Column:
+    """The Variant of a JSON text; any other text fails the job with the columns ``about`` in the message."""
+    place = [part for name in about for part in (F.lit(f", {name} "), F.coalesce(name, F.lit("NULL")))]
+    return F.coalesce(document(text), F.raise_error(F.concat(F.lit("payload is not valid JSON"), *place)).cast("variant"))
+
+
+def type_name(v: Column) -> Column:
+    """``object``, ``array``, ``string``, ``number`` or ``boolean``; NULL for JSON null and where there is no value."""
+    first = F.regexp_extract(F.schema_of_variant(v), "^[A-Z]+", 0)
+    names = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean"}
+    known = F.create_map(*[F.lit(x) for pair in names.items() for x in pair])
+    return F.when(first != "VOID", F.coalesce(F.try_element_at(known, first), F.lit("number")))
+
+
 @contextmanager
 def repeated_keys_allowed(spark: SparkSession) -> Iterator[None]:
     """JSON objects may repeat a key in frames that run inside; afterwards the session is as before."""

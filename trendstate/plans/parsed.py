@@ -17,13 +17,11 @@ from trendstate.functions import json as J
 
 def append_parsed(spark: SparkSession, path: str, trending: DataFrame, categories: DataFrame) -> None:
     """Appends the rows of both bronze tables, repeated ones included. Of a repeated key one value stays."""
-    doc = J.document("raw_json")
-    refused = F.raise_error(F.concat(F.lit("payload is not valid JSON: run "), "ingestion_id", F.lit(", region "), "region")).cast("variant")
     both = trending.withColumn("feed", F.lit(schemas.VIDEOS.name)).unionByName(
         categories.withColumn("feed", F.lit(schemas.CATEGORIES.name)), allowMissingColumns=True
     )
     with J.repeated_keys_allowed(spark):
-        both.withColumn("raw_json", F.coalesce(doc, refused)).write.mode("append").partitionBy("feed").parquet(path)
+        both.withColumn("raw_json", J.valid_document("raw_json", "ingestion_id", "region")).write.mode("append").partitionBy("feed").parquet(path)
 
 
 def read_parsed(spark: SparkSession, path: str, feed: schemas.Feed) -> DataFrame:

@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 
 from trendstate import schemas
 from trendstate.functions import text as Tx
-from trendstate.operators import changes, flatten, ingest, latest, ledgers, quality, ranking, replay, sync, trends, upsert
-from trendstate.plans import gold, parsed, repair
+from trendstate.operators import changes, drift, flatten, ingest, latest, ledgers, quality, ranking, replay, sync, trends, upsert
+from trendstate.plans import gold, parsed, refetch, repair
 from trendstate.plans import ingest as ingest_job
 from trendstate.plans import sync as sync_job
 from trendstate.session import materialize, new_run_dir
+from trendstate.sources import catalog
 from trendstate.sources.tables import read_table, table_path
 from trendstate.sources.warehouse import Warehouse
+from trendstate.streaming import changed as changed_stream
 from trendstate.streaming import landed as landed_stream
 from trendstate.streaming import replica as replica_stream_job
 from trendstate.streaming import silver as silver_stream
@@ -636,3 +638,38 @@ def bronze_variant_rows(spark: SparkSession, root: str) -> DataFrame:
     store = Warehouse(new_run_dir(spark, "parsed")).path("bronze_parsed")
     parsed.append_parsed(spark, store, _trending(spark, root), _categories(spark, root))
     return parsed.as_text(spark, store)
+
+
+def changed_videos_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Sends each video's newest state while responses arrive, and returns the last row sent for each."""
+    run = new_run_dir(spark, "changed-videos")
+    sent = f"{run}/sent.parquet"
+    changed_stream.run_changed_videos(spark, table_path(root, schemas.TRENDING_TABLE), f"{run}/_checkpoints", changed_stream.append_to(sent))
+    return changed_stream.last_sent(spark.read.parquet(sent))
+
+
+def payload_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Payload fields per run that the typed projections do not read, or expect with another type."""
+    videos = drift.payload_drift(_trending(spark, root), schemas.VIDEOS)
+    return videos.unionByName(drift.payload_drift(_categories(spark, root), schemas.CATEGORIES))
+
+
+def refetch_failed(spark: SparkSession, root: str) -> DataFrame:
+    """Makes every failed landed fetch again, answered by the recorded pages, and adds what is recovered to bronze."""
+    answers = refetch.from_recorded(read_table(spark, root, "service_pages"))
+    warehouse = Warehouse(new_run_dir(spark, "refetch"))
+    return refetch.refetch_failed(spark, read_table(spark, root, "landed_fetches", schemas.LANDED), answers, warehouse, "refetched")
+
+
+def bronze_catalog_load(spark: SparkSession, root: str) -> DataFrame:
+    """Loads landed responses into catalog tables by column name, and reports how each column is filled."""
+    folder = new_run_dir(spark, "catalog")
+    database = folder.rsplit("/", 1)[1].replace("-", "_")
+    spark.sql(f"CREATE DATABASE `{database}` LOCATION '{folder}'")
+    catalog.create_tables(spark, database)
+    loads = {schemas.TRENDING_TABLE: trending_bronze_rows(spark, root), schemas.CATEGORY_TABLE: category_bronze_rows(spark, root)}
+    for table, rows in loads.items():
+        catalog.insert(rows.drop("created_at"), database, table)
+    catalog.create_tables(spark, database)
+    first, second = [catalog.column_report(spark, database, table) for table in loads]
+    return first.unionByName(second)

@@ -38,6 +38,14 @@ def region_requests(spark: SparkSession, regions: str = DEFAULT_REGIONS, feeds=F
     return spark.createDataFrame(rows, "feed string, region string")
 
 
+def masked_call(fetch: Fetch, feed: str, region: str) -> tuple[str, str | None, str | None]:
+    """Status, body and error of one call; API keys in the error are masked."""
+    try:
+        return "success", fetch(feed, region), None
+    except Exception as e:
+        return "failed", None, _KEY.sub("key=***", str(e))
+
+
 def fetch_outcomes(requests: DataFrame, fetch: Fetch, run_ts: dt.datetime) -> DataFrame:
     """Calls ``fetch`` once per request on the executors; rows follow the landed schema.
 
@@ -46,12 +54,7 @@ def fetch_outcomes(requests: DataFrame, fetch: Fetch, run_ts: dt.datetime) -> Da
 
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
-            for feed, region in zip(batch["feed"], batch["region"]):
-                try:
-                    out.append((run_ts, feed, region, "success", fetch(feed, region), None))
-                except Exception as e:
-                    out.append((run_ts, feed, region, "failed", None, _KEY.sub("key=***", str(e))))
+            out = [(run_ts, feed, region, *masked_call(fetch, feed, region)) for feed, region in zip(batch["feed"], batch["region"])]
             yield pd.DataFrame(out, columns=schemas.LANDED.fieldNames())
 
     spread = requests.repartition(requests.sparkSession.sparkContext.defaultParallelism)
