@@ -106,6 +106,8 @@ def thresholds(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     # The boundary document (or documents of one hash) is taken when that ends nearer to the target.
     nearer = F.col("taken") + F.col("edge_words") - F.col("rest") < F.col("rest") - F.col("taken")
     closed = F.when(nearer, F.col("below") + F.lit(1 << left)).otherwise(F.col("below"))
+    # Where whole rounds suffice, no document is taken once more, those without words included.
+    closed = F.when(F.col("rest") > 0, closed).otherwise(0).cast("bigint")
     return stored(state.select("source", "source_size", "target", "rounds", closed.alias("below")), "mix-plan")
 
 
