@@ -14,6 +14,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendstate.llm.common import OWN_ID, with_own_ids
+
 REACH = 24  # neighbours on either side; chunks have about twice as many bytes
 LONGEST = 1024
 LEAST_RUN = 100
@@ -116,9 +118,11 @@ def deduplicated(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", le
 
     The first holder of a passage, by id and then by place, keeps it. Null and
     empty texts stay as they are. Rows with a null id lose only what they
-    repeat themselves; rows that share an id are not compared with each other.
+    repeat themselves. Rows that share an id are documents of their own. A
+    column ``removed`` of ``docs`` is replaced.
     """
-    found = repeated_chunks(docs, doc_id, text).select(F.col("doc_id").alias("_chunk_id"), F.col("chunks").alias("_chunks"))
-    joined = docs.drop("removed").join(found, F.col(doc_id) == F.col("_chunk_id"), "left")
-    marked = joined.withColumn("removed", repeated_spans(F.col(text), F.col("_chunks"), least)).drop("_chunk_id", "_chunks")
+    rows, key = with_own_ids(docs, doc_id, text)
+    found = repeated_chunks(rows, key, text).select(F.col("doc_id").alias("_chunk_id"), F.col("chunks").alias("_chunks"))
+    joined = rows.drop("removed").join(found, F.col(key) == F.col("_chunk_id"), "left")
+    marked = joined.withColumn("removed", repeated_spans(F.col(text), F.col("_chunks"), least)).drop("_chunk_id", "_chunks", OWN_ID)
     return marked.withColumn(text, without_spans(F.col(text), F.col("removed")))

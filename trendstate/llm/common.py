@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendstate.operators.ranking import number_rows
 from trendstate.session import new_run_dir
 
 # Words are maximal runs of characters other than the six ASCII blanks.
@@ -44,3 +45,20 @@ def packed(docs: DataFrame, *columns: str | Column) -> DataFrame:
 def unpacked(rows: DataFrame, names: list[str], **changed: Column) -> DataFrame:
     """The columns ``names`` of ``_row``, with those in ``changed`` replaced."""
     return rows.select(*[changed.get(c, F.col(f"_row.`{c}`")).alias(c) for c in names])
+
+
+OWN_ID = "_own_id"
+
+
+def with_own_ids(docs: DataFrame, doc_id: str, text: str) -> tuple[DataFrame, str]:
+    """``docs`` and the name of a column that tells its rows apart in the order of ``doc_id``; null ids stay null.
+
+    That is ``doc_id`` itself unless an id repeats. Then the rows are numbered,
+    those that share an id in the order of their texts' hashes, and stored.
+    """
+    ids = docs.select(F.col(doc_id).alias("id")).where("id is not null")
+    if ids.groupBy("id").count().where("count > 1").isEmpty():
+        return docs, doc_id
+    known = F.col(doc_id).isNotNull()
+    numbered = number_rows(docs.where(known), [F.col(doc_id), F.xxhash64(text)], 0, OWN_ID)
+    return stored(numbered.unionByName(docs.where(~known), allowMissingColumns=True), "numbered"), OWN_ID

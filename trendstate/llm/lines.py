@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendstate.llm.common import WORD, stored, text_of
+from trendstate.llm.common import OWN_ID, WORD, stored, text_of, with_own_ids
 
 
 def _anchors(a: list[int], b: list[int]) -> list[tuple[int, int]]:
@@ -205,8 +205,16 @@ def without_lines(text: Column, places: Column) -> Column:
 def deduplicated(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least_chars: int = 40) -> DataFrame:
     """``docs`` with repeated lines deleted from ``text``, and a struct ``copied`` of their places and sources (else null).
 
-    Null and empty texts stay as they are; an empty table stays empty.
+    Null and empty texts stay as they are; an empty table stays empty. Rows that
+    share an id are documents of their own. A column ``copied`` of ``docs`` is
+    replaced.
     """
-    found = copied_lines(docs, doc_id, text, least_chars).select(F.col("doc_id").alias("_copied_id"), F.struct("lines", "sources").alias("copied"))
-    joined = docs.drop("copied").join(found, F.col(doc_id) == F.col("_copied_id"), "left").drop("_copied_id")
+    rows, key = with_own_ids(docs, doc_id, text)
+    found = copied_lines(rows, key, text, least_chars)
+    if key != doc_id:
+        named = rows.select(F.col(key).alias("source"), F.col(doc_id).alias("id"))
+        sources = found.select("doc_id", F.explode("sources").alias("source")).join(named, "source").groupBy("doc_id")
+        found = found.drop("sources").join(sources.agg(F.sort_array(F.collect_set("id")).alias("sources")), "doc_id")
+    found = found.select(F.col("doc_id").alias("_copied_id"), F.struct("lines", "sources").alias("copied"))
+    joined = rows.drop("copied").join(found, F.col(key) == F.col("_copied_id"), "left").drop("_copied_id", OWN_ID)
     return joined.withColumn(text, without_lines(F.col(text), F.col("copied.lines")))

@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendstate.llm.common import stored, text_of
+from trendstate.llm.common import stored, text_of, with_own_ids
 
 LEAST = 100
 ANCHOR = 32
@@ -227,9 +227,16 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     A byte is removed when a string of ``LEAST`` bytes covers it that also
     starts earlier: in a document with a smaller id, or in the same one. Null
-    texts count as empty. Rows with a null id are not compared with others.
+    texts count as empty. Rows with a null id are not compared with others. Rows
+    that share an id are documents of their own.
     """
-    rows = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), text_of(text).alias("text"))
+    narrow = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), text_of(text).alias("text"))
+    keyed, key = with_own_ids(narrow, "doc_id", "text")
+    if key != "doc_id":
+        own = keyed.select(F.col(key).alias("doc_id"), "text", F.col("doc_id").alias("id"))
+        names = own.select("doc_id", "id").where("id is not null")
+        return without_repeats(own).join(names, "doc_id", "left").select(F.col("id").alias("doc_id"), "text", "removed", "kept")
+    rows = narrow
     # One scan of the table with these columns serves both joins below, so the texts are shuffled once.
     table = _cell_table(rows.where("doc_id is not null"))
     # Both windows work on the one partitioning and sort order.
