@@ -641,7 +641,14 @@ FROM {table} t, (SELECT max(mark) AS mark FROM marks WHERE table_name = '{table}
     for table in ("trending_responses", "category_responses", "ingestion_audit")
 )
 
+REGION_LEAD_TIMES = f"""WITH {_TRENDING_ITEMS},
+starts AS (SELECT song_id, region, min(ingestion_time) AS start FROM video_items WHERE song_id IS NOT NULL AND ingestion_time IS NOT NULL GROUP BY ALL)
+SELECT a.region, b.region, count(*), count(*) FILTER (a.start < b.start),
+  median(date_diff('microsecond', a.start, b.start) / 3600000000.0) FILTER (a.start < b.start)
+FROM starts a JOIN starts b ON a.song_id = b.song_id AND a.region <> b.region GROUP BY ALL"""
+
 BY_QUERY = {
+    "region_lead_times": REGION_LEAD_TIMES,
     "replica_repair": REPLICA_REPAIR,
     "gold_video_days": GOLD_VIDEO_DAYS,
     "opened_source_sync": OPENED_SOURCE_SYNC,

@@ -77,3 +77,21 @@ def reconciliation(bronze: DataFrame, replica: DataFrame, table_name: str, mark:
         total(F.when(F.col("all") > 0, F.greatest(F.col("held") - F.col("all"), F.lit(0)))).alias("repeated_rows"),
         total(F.when(F.col("all") == 0, F.col("held"))).alias("unknown_rows"),
     ).select(F.lit(table_name).alias("table_name"), Tm.ntz(mark).alias("last_sync_time"), "*")
+
+
+def region_lead_times(items: DataFrame) -> DataFrame:
+    """Per ordered pair of regions: videos listed in both, those that start earlier in ``leader``, and the median hours of their lead.
+
+    Rows are first reduced to one start per video and region, so a video gives
+    at most one row per pair of regions, however often it was listed.
+    """
+    known = items.where(F.col("song_id").isNotNull() & F.col("ingestion_time").isNotNull())
+    starts = known.groupBy("song_id", "region").agg(F.min("ingestion_time").alias("start"))
+    later = starts.select("song_id", F.col("region").alias("follower"), F.col("start").alias("follows"))
+    pairs = starts.withColumnRenamed("region", "leader").join(later, "song_id").where("leader != follower")
+    led = F.col("start") < F.col("follows")
+    return pairs.groupBy("leader", "follower").agg(
+        F.count(F.lit(1)).alias("shared_videos"),
+        F.count_if(led).alias("led_videos"),
+        F.median(F.when(led, Tm.hours_between(F.col("follows"), F.col("start")))).alias("median_hours"),
+    )

@@ -581,6 +581,11 @@ def trending_turnover(spark: SparkSession, root: str) -> DataFrame:
     return changes.trending_turnover(items.select("region", "ingestion_timestamp", "song_id"))
 
 
+def region_lead_times(spark: SparkSession, root: str) -> DataFrame:
+    """In which regions trending videos appear first, and how long they take to reach others."""
+    return changes.region_lead_times(flatten.video_items(_trending(spark, root)).select("song_id", "region", "ingestion_time"))
+
+
 def category_title_changes(spark: SparkSession, root: str) -> DataFrame:
     """Each category's titles over time, all regions and runs merged into one timeline."""
     return changes.category_title_changes(category_items(spark, root))
