@@ -6,9 +6,11 @@ All rows are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import json
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -137,6 +139,16 @@ def test_parsed_payloads_give_the_same_rows_without_parsing(spark, data_dir, scr
     assert got == sorted(json.dumps(json.loads(r.raw_json), sort_keys=True) for r in tables[0].collect())
 
 
+def test_stored_payloads_can_be_read_a_few_rows_at_a_time(spark, scratch_dir):
+    store, batch = os.path.join(scratch_dir, "parsed"), spark.conf.get("spark.sql.parquet.columnarReaderBatchSize")
+    rows = trending(spark, [("US", T0, response([video("a")]))] * 300).coalesce(1)
+    parsed.append_parsed(spark, store, rows, spark.createDataFrame([], schemas.BRONZE_CATEGORIES))
+    files = [pq.ParquetFile(path).metadata for path in glob.glob(f"{store}/*/*.parquet")]
+    sizes = [file.row_group(i).num_rows for file in files for i in range(file.num_row_groups)]
+    assert sum(sizes) == 300 and max(sizes) <= parsed.ROWS_AT_ONCE
+    assert spark.conf.get("spark.sql.parquet.columnarReaderBatchSize") == batch
+
+
 def test_an_invalid_payload_leaves_the_parsed_store_as_it_was(spark, scratch_dir):
     store = os.path.join(scratch_dir, "parsed")
     good = trending(spark, [("US", T0, response([video("a")]))])

@@ -8,12 +8,13 @@ NULL in both.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from trendstate.session import setting
+
 # A JSON integer renders as optional minus and digits; text counters must be digits.
 INTEGER_TEXT = r"^-?[0-9]+$"
 
@@ -49,16 +50,9 @@ def type_name(v: Column) -> Column:
     return F.when(first != "VOID", F.coalesce(F.try_element_at(known, first), F.lit("number")))
 
 
-@contextmanager
-def repeated_keys_allowed(spark: SparkSession) -> Iterator[None]:
+def repeated_keys_allowed(spark: SparkSession) -> AbstractContextManager[None]:
     """JSON objects may repeat a key in frames that run inside; afterwards the session is as before."""
-    key = "spark.sql.variant.allowDuplicateKeys"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
+    return setting(spark, "spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def text(v: Column | str, path: str) -> Column:

@@ -4,6 +4,10 @@ Text payloads are parsed again by every report. Here both feeds are parsed once
 at load and kept as Variant, so that ``operators.flatten`` reads paths only.
 Both feeds are one table partitioned by ``feed`` and written by one job: a
 payload that is not valid JSON fails the job, and nothing of it is kept.
+
+A payload can be 100 KB and more, and Parquet is read in batches of rows that
+never cross row groups. So bronze is read in small batches here, and the stored
+row groups have few rows, which keeps every later reader's batches small.
 """
 
 from __future__ import annotations
@@ -13,6 +17,9 @@ from pyspark.sql import functions as F
 
 from trendstate import schemas
 from trendstate.functions import json as J
+from trendstate.session import setting
+
+ROWS_AT_ONCE = 128
 
 
 def append_parsed(spark: SparkSession, path: str, trending: DataFrame, categories: DataFrame) -> None:
@@ -20,8 +27,9 @@ def append_parsed(spark: SparkSession, path: str, trending: DataFrame, categorie
     both = trending.withColumn("feed", F.lit(schemas.VIDEOS.name)).unionByName(
         categories.withColumn("feed", F.lit(schemas.CATEGORIES.name)), allowMissingColumns=True
     )
-    with J.repeated_keys_allowed(spark):
-        both.withColumn("raw_json", J.valid_document("raw_json", "ingestion_id", "region")).write.mode("append").partitionBy("feed").parquet(path)
+    with J.repeated_keys_allowed(spark), setting(spark, "spark.sql.parquet.columnarReaderBatchSize", str(ROWS_AT_ONCE)):
+        valid = both.withColumn("raw_json", J.valid_document("raw_json", "ingestion_id", "region"))
+        valid.write.mode("append").option("parquet.block.row.count.limit", ROWS_AT_ONCE).partitionBy("feed").parquet(path)
 
 
 def read_parsed(spark: SparkSession, path: str, feed: schemas.Feed) -> DataFrame:
