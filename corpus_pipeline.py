@@ -38,8 +38,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Each row has a key of its own, so null and repeated ids do no harm. Texts
     without words belong to no group and stay; an empty table stays empty.
     """
-    keyed = stored(packed(docs, F.monotonically_increasing_id().alias("doc_id"), "text"), "keyed")
-    extra = near_duplicates.near_duplicates(keyed).where("not kept").select("doc_id")
+    keyed = stored(packed(docs, F.monotonically_increasing_id().alias("doc_id")), "keyed")
+    extra = near_duplicates.near_duplicates(keyed.select("doc_id", "_row.text")).where("not kept").select("doc_id")
     return unpacked(keyed.join(extra, "doc_id", "left_anti"), docs.columns)
 
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import random
 import re
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import functions as F
 
@@ -48,6 +51,22 @@ def test_quality_measures_are_computed_once(spark):
     assert len(re.findall("xxhash64", plans[0])) == 1
 
 
+def test_near_duplicates_store_texts_once(spark, monkeypatch):
+    rng, sizes, stored = random.Random(1), {}, pipeline.stored
+
+    def measured(df, label):
+        out = stored(df, label)
+        sizes[label] = sum(os.path.getsize(unquote(urlparse(f).path)) for f in out.inputFiles())
+        return out
+
+    monkeypatch.setattr(pipeline, "stored", measured)
+    monkeypatch.setattr(near_duplicates, "stored", measured)
+    texts = [" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(1500)) for _ in range(100)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1)
+    assert pipeline.one_of_each_group(spark, docs, "").count() == 100
+    assert sum(sizes.values()) < 1.3 * sum(map(len, texts)), sizes
+
+
 def test_empty_tables_pass_every_stage(spark):
     docs = spark.createDataFrame([], SCHEMA)
     for _, stage in pipeline.STAGES:
