@@ -49,3 +49,10 @@ def test_null_arrays_and_empty_tables(spark):
     assert [r[0] for r in rows.select(pieces.decode(F.col("ids"), model)).collect()] == ["", ""]
     assert spark.createDataFrame([], SCHEMA).select(pieces.encode(F.col("text"), model)).count() == 0
     assert pieces.Codec(model).decode(np.array([], np.int32), np.array([0, 0])) == [""]
+
+
+def test_punctuation_does_not_make_new_words(library):
+    text = 'tree tree, tree. (tree) "tree" tree2 tree; trée tree!?  tree'
+    codec = pieces.Codec(pieces.read_model())
+    assert codec.encode([text])[0].tolist() == library.encode(text)
+    assert sum("tree" in word for word in codec.words) == 3  # after no blank, one and two
